@@ -42,10 +42,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir`` (else the shared warehouse folder)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_quayside_work"
     return root.rstrip("/")
 
 

@@ -1,0 +1,80 @@
+"""A keyed Parquet table kept current from micro-batches, without a table-format library.
+
+Rows are spread over hash buckets of the key. Each batch rewrites only the
+buckets its changes touch, as a new version folder, and then records the
+versions in a small manifest; readers take the latest version per bucket.
+A change replaces a stored row only when its order value is not older, so a
+replayed batch leaves the table unchanged and an old change arriving late
+cannot undo a newer one. Deleted keys stay as tombstones with their order
+value so later-arriving older changes are still rejected.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DELETED = "_deleted"
+BUCKET = "_bucket"
+EPOCH = "_epoch"
+
+
+class KeyedStore:
+    def __init__(self, spark: SparkSession, root: str, key: list[str], order: str, buckets: int = 16):
+        self.spark, self.root, self.key, self.order, self.buckets = spark, root.rstrip("/"), key, order, buckets
+
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.root}/_manifest"
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+
+    def _versions(self, before_epoch: int | None = None) -> dict[int, int]:
+        """Latest recorded epoch per bucket (the manifest holds one small row per bucket version)."""
+        try:
+            m = self.spark.read.parquet(self.manifest_path)
+        except Exception as err:  # no manifest yet: the store is created on first use
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return {}
+            raise
+        if before_epoch is not None:
+            m = m.filter(F.col("epoch") < before_epoch)
+        return {r["bucket"]: r["epoch"] for r in m.groupBy("bucket").agg(F.max("epoch").alias("epoch")).collect()}
+
+    def _read(self, versions: dict[int, int]) -> DataFrame | None:
+        paths = [f"{self.root}/data/{EPOCH}={e}/{BUCKET}={b}" for b, e in sorted(versions.items())]
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths).drop(EPOCH)
+
+    def stored(self) -> DataFrame | None:
+        """All stored rows, tombstones included."""
+        return self._read(self._versions())
+
+    def current(self) -> DataFrame | None:
+        """Live rows: tombstones and bookkeeping columns removed."""
+        rows = self.stored()
+        if rows is None:
+            return None
+        return rows.filter(~F.col(DELETED)).drop(DELETED, BUCKET)
+
+    def apply(self, changes: DataFrame, epoch: int) -> None:
+        """Merge ``changes`` (key, order, payload and a boolean ``_deleted``) as version ``epoch``."""
+        changes = changes.withColumn(BUCKET, self._bucket())
+        touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        previous = {b: e for b, e in self._versions(before_epoch=epoch).items() if b in touched}
+        old = self._read(previous)
+        merged = changes if old is None else old.unionByName(changes)
+        payload = [c for c in merged.columns if c not in self.key]
+        latest = (
+            merged.groupBy(*self.key)
+            .agg(F.max_by(F.struct(*payload), F.struct(F.col(self.order), F.col(DELETED))).alias("r"))
+            .select(*self.key, "r.*")
+        )
+        (latest.withColumn(EPOCH, F.lit(epoch)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH, BUCKET).parquet(f"{self.root}/data"))
+        rows = [(int(b), int(epoch)) for b in touched]
+        self.spark.createDataFrame(rows, "bucket int, epoch long").write.mode("append").parquet(self.manifest_path)
