@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_RULES = 100_000
+# Joins tokens while rules are matched; tokens are letter or digit runs, so it never occurs in one.
+SEP = "\u0001"
 # Tokens of fields without a configured analyzer: lower-cased letter/digit runs.
 PLAIN_TOKEN = r"[\p{L}\p{N}]+"
 
@@ -49,39 +51,39 @@ class Analyzer:
         keys = list(d)
         return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(d[k]) for k in keys]))
 
-    def positions(self, text: Column) -> Column:
-        """Terms per position after replacement rules (two-token sources first, left to right).
+    def positions(self, toks: Column) -> Column:
+        """Terms per position of a token array after replacement rules. Returns array<string>.
 
-        A replaced two-token source occupies one position. Returns array<string>.
+        Two-token sources are found first, left to right in one pass: the
+        tokens are joined with a separator and one regular expression joins
+        each matched pair into a single position (``a b``). Then every
+        position that is a rule source takes the rule's target. ``toks`` should
+        be a column reference (see :meth:`analyze`) so the tokenizer runs once.
         """
-        toks = self.tokens(text)
-        one = {k: v for k, v in self.replace.items() if " " not in k}
-        two = {k: v for k, v in self.replace.items() if " " in k}
-        # Equivalence members spanning two tokens collapse to one position too, keeping their text.
-        for k in self.equivalent:
-            if " " in k:
-                two.setdefault(k, k)
-        one_map = self._map(one) if one else None
-        two_map = self._map(two) if two else None
-        n = F.size(toks)
-
-        def step(acc, i):
-            cur = F.get(toks, i)
-            nxt = F.get(toks, i + 1)
-            single = F.coalesce(F.element_at(one_map, cur), cur) if one_map is not None else cur
-            appended = F.struct(F.array_append(acc["out"], single).alias("out"), F.lit(False).alias("skip"))
-            if two_map is None:
-                return F.when(acc["skip"], F.struct(acc["out"].alias("out"), F.lit(False).alias("skip"))).otherwise(appended)
-            pair = F.try_element_at(two_map, F.concat_ws(" ", cur, nxt))
-            return (
-                F.when(acc["skip"], F.struct(acc["out"].alias("out"), F.lit(False).alias("skip")))
-                .when(nxt.isNotNull() & pair.isNotNull(), F.struct(F.array_append(acc["out"], pair).alias("out"), F.lit(True).alias("skip")))
-                .otherwise(appended)
-            )
-
-        init = F.struct(F.array().cast("array<string>").alias("out"), F.lit(False).alias("skip"))
-        folded = F.aggregate(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), init, step)["out"]
-        return F.when(toks.isNull(), F.lit(None)).when(n == 0, F.array().cast("array<string>")).otherwise(folded)
+        one = dict(self.replace)
+        pairs = [k for k in self.replace if " " in k] + [k for k in self.equivalent if " " in k and k not in self.replace]
+        joined = F.array_join(toks, SEP)
+        if pairs:
+            pairs = sorted(set(pairs), key=lambda k: (-len(k), k))
+            alts, firsts, seconds, g = [], [], [], 1
+            for k in pairs:
+                a, b = k.split(" ", 1)
+                alts.append(f"({re.escape(a)}){SEP}({re.escape(b)})")
+                firsts.append(f"${g}")
+                seconds.append(f"${g + 1}")
+                g += 2
+            pattern = f"(?<=^|{SEP})(?:" + "|".join(alts) + f")(?={SEP}|$)"
+            joined = F.regexp_replace(joined, F.lit(pattern), F.lit("".join(firsts) + " " + "".join(seconds)))
+        parts = F.split(joined, SEP)
+        if one:
+            m = self._map(one)
+            parts = F.transform(parts, lambda t: F.coalesce(F.try_element_at(m, t), t))
+        return F.when(toks.isNull(), F.lit(None)).when(F.size(toks) == 0, F.array().cast("array<string>")).otherwise(parts)
+
+    def analyze(self, df: DataFrame, text_col: str, out_col: str = "positions") -> DataFrame:
+        """Add ``out_col``: the positions of ``text_col`` (tokenised once, then folded)."""
+        tmp = f"_{out_col}_tokens"
+        return df.withColumn(tmp, self.tokens(F.col(text_col))).withColumn(out_col, self.positions(F.col(tmp))).drop(tmp)
 
     def expand(self, position_term: Column) -> Column:
         """All terms a position holds: the term itself, or every member of its equivalence set."""

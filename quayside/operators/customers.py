@@ -22,7 +22,7 @@ from ..functions.cleaning import (
     whitespace_cleaned,
 )
 from ..sources.delimited import by_name, by_position, csv_records, header_names
-from ..sources.files import decoded
+from ..sources.files import decoded, spread
 
 CUSTOMER_FIELDS = ["CustomerID", "Gender", "Age", "Annual_Income", "Spending_Score"]
 
@@ -136,7 +136,7 @@ def file_lines(files: DataFrame, charset: str = "UTF-8") -> DataFrame:
 
     A trailing line end does not start an extra line; a last line without one counts.
     """
-    per_file = files.select(
+    per_file = spread(files).select(
         "file_path",
         F.split(decoded(F.col("body"), charset), "\n", -1).alias("lines"),
     ).withColumn(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.delimited import by_name, csv_records
-from ..sources.files import decoded, folder_of
+from ..sources.files import decoded, folder_of, spread
 
 
 def merge_csv_folders(files: DataFrame, schema: list[str], folder_pattern: str = r"status=([^/]+)/") -> tuple[DataFrame, DataFrame]:
@@ -41,7 +41,7 @@ def drop_lines(files: DataFrame, pattern: str) -> DataFrame:
     Returns ``file_path``, ``kept`` (array of ``struct(line_no, line)``) and
     ``body`` (the filtered file's bytes). Works within each file's row: no shuffle.
     """
-    per_file = files.select(
+    per_file = spread(files).select(
         "file_path",
         F.split(decoded(F.col("body")), "\n", -1).alias("lines"),
     )
@@ -88,7 +88,7 @@ def keyed_json(files: DataFrame, fields: list[str]) -> DataFrame:
     """
     value_type = T.MapType(T.StringType(), T.StructType([T.StructField(f, T.StringType()) for f in fields]))
     text = decoded(F.col("body"))
-    per_file = files.select("file_path", text.alias("text"), F.json_object_keys(text).alias("keys"))
+    per_file = spread(files).select("file_path", text.alias("text"), F.json_object_keys(text).alias("keys"))
     per_file = per_file.withColumn("dup", F.size("keys") != F.size(F.array_distinct("keys")))
     parsed = per_file.filter(~F.col("dup")).select("file_path", F.explode(F.from_json("text", value_type)).alias("key", "rec"))
     return parsed, per_file.filter(F.col("dup")).select("file_path")

@@ -34,7 +34,7 @@ def current_documents(docs: DataFrame, id_col: str = "doc_id", order: tuple[str,
 
 def analyzed_positions(df: DataFrame, text_col: str, analyzer: Analyzer, id_col: str = "doc_id") -> DataFrame:
     """``id, positions`` (terms per position after replacement) for rows with non-NULL text."""
-    return df.filter(F.col(text_col).isNotNull()).select(id_col, analyzer.positions(F.col(text_col)).alias("positions"))
+    return analyzer.analyze(df.filter(F.col(text_col).isNotNull()).select(id_col, text_col), text_col).select(id_col, "positions")
 
 
 def build_postings(docs: DataFrame, text_col: str, analyzer: Analyzer, id_col: str = "doc_id") -> tuple[DataFrame, DataFrame]:
@@ -59,7 +59,7 @@ def corpus_stats(lengths: DataFrame) -> tuple[int, float]:
 
 def query_terms(queries: DataFrame, analyzer: Analyzer, query_col: str = "query") -> DataFrame:
     """Distinct analysed terms per query: ``query, term``."""
-    pos = queries.select(query_col, analyzer.positions(F.col(query_col)).alias("positions"))
+    pos = analyzer.analyze(queries.select(query_col), query_col)
     return pos.select(query_col, F.explode("positions").alias("p")).select(
         query_col, F.explode(analyzer.expand(F.col("p"))).alias("term")).distinct()
 
@@ -75,14 +75,27 @@ def score(qterms: DataFrame, postings: DataFrame, n: int, avgdl: float, id_col:
     """Summed BM25 per (query, doc) over distinct query terms; ``extra_keys`` keeps e.g. a field apart."""
     keys = ["term", *extra_keys]
     dfs = postings.groupBy(*keys).agg(F.count(F.lit(1)).alias("df"))
-    hits = qterms.join(postings, "term").join(dfs, keys)
+    # A small query table fans out to many (query, doc) pairs in the join. Hash
+    # it by query into a fixed number of partitions (adaptive execution would
+    # merge such a small input into one task): the pairs, their per-(query, doc)
+    # sum and the per-query top-k then all run spread out without another shuffle.
+    parts = int(qterms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hits = qterms.repartition(parts, query_col).join(postings, "term").join(dfs, keys)
     return hits.groupBy(query_col, id_col, *extra_keys).agg(
         F.sum(bm25(F.col("tf"), F.col("dl"), F.col("df"), n, avgdl)).alias("score"))
 
 
 def top_k(scored: DataFrame, k: int, query_col: str = "query", id_col: str = "doc_id") -> DataFrame:
-    """Ranks 1..k per query by score (rounded to 6 decimals) descending, ties by id."""
+    """Ranks 1..k per query by score (rounded to 6 decimals) descending, ties by id.
+
+    k = 1 is a plain aggregation (combined map-side); larger k is a ranked
+    window whose limit Spark applies per group before and after the shuffle.
+    """
     rounded = scored.withColumn("score", F.round("score", 6))
+    if k == 1:
+        best = rounded.groupBy(query_col).agg(F.min_by(F.struct(F.col(id_col), F.col("score")),
+                                                       F.struct(-F.col("score"), F.col(id_col))).alias("b"))
+        return best.select(query_col, F.col("b")[id_col].alias(id_col), F.col("b.score").alias("score"), F.lit(1).alias("rank"))
     w = Window.partitionBy(query_col).orderBy(F.col("score").desc(), F.col(id_col).asc())
     return rounded.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
@@ -115,10 +128,15 @@ def search_requests(requests: DataFrame, action: str = "search") -> DataFrame:
     )
 
 
-def search_log(requests: DataFrame, docs: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Each search request with its top hit's name and product number (NULL on a miss)."""
+def search_log(requests: DataFrame, docs: DataFrame, analyzer: Analyzer, ranked: DataFrame | None = None) -> DataFrame:
+    """Each search request with its top hit's name and product number (NULL on a miss).
+
+    ``ranked`` may supply hits already ranked for these texts (rank 1 is used).
+    """
     reqs = search_requests(requests)
-    top = rank_products(reqs.select(F.col("search_word").alias("query")), docs, analyzer, 1)
+    if ranked is None:
+        ranked = rank_products(reqs.select(F.col("search_word").alias("query")), docs, analyzer, 1)
+    top = ranked.filter(F.col("rank") == 1)
     return reqs.join(top.select(F.col("query").alias("search_word"), "name", "prd_no"), "search_word", "left").select(
         "request_id", "ts", "user_name", "search_word", "name", "prd_no")
 

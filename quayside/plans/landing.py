@@ -38,6 +38,7 @@ def customer_table_clean_export(spark: SparkSession, tables_dir: str, out_dir: s
     out = work_dir(spark, "customer_table_clean_export", out_dir)
     table, header = cu.declared_table(under(landing(spark, tables_dir), FULL), view="mall_customers_text")
     cleaned, integer = cu.clean_and_infer(table)
+    cleaned = cleaned.persist()
     score = cleaned.columns[4]
     ordered = cleaned.orderBy(*cu.numeric_text_order(F.col(score), integer[4]))
     csv_sink(ordered, f"{out}/export", single_file=True, null_value="NaN", header=header)
@@ -49,7 +50,7 @@ def profile_spend_report(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Join profile and spend CSV files on the customer id and write the report in id order."""
     out = work_dir(spark, "profile_spend_report", out_dir)
     files = landing(spark, tables_dir)
-    joined = cu.profile_spend_join(under(files, PROFILE), under(files, SPEND))
+    joined = cu.profile_spend_join(under(files, PROFILE), under(files, SPEND)).persist()
     ordered = joined.orderBy(F.col("customerid").asc_nulls_first())
     csv_sink(ordered, f"{out}/report", single_file=True,
              header=["customerid", "gender", "age", "Annual Income (k$)", "Spending Score (1-100)"])
@@ -64,7 +65,7 @@ def _kv_customers(files: DataFrame) -> DataFrame:
 def kv_items_sorted_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read every exported key-value item, type it and write one CSV sorted by spending score."""
     out = work_dir(spark, "kv_items_sorted_export", out_dir)
-    items = _kv_customers(landing(spark, tables_dir))
+    items = _kv_customers(landing(spark, tables_dir)).persist()
     ordered = items.orderBy(F.col("Spending_Score").asc_nulls_first(), F.col("CustomerID").asc_nulls_first())
     csv_sink(ordered, f"{out}/export", single_file=True)
     return items
@@ -88,7 +89,7 @@ def kv_spend_join_append(spark: SparkSession, tables_dir: str, out_dir: str | No
         F.col("CustomerID").alias("customerid"), F.col("Gender").alias("gender"), F.col("Age").alias("age"))
     spend = spend_typed(under(files, SPEND)).filter(F.col("customerid").isNotNull())
     joined = items.join(spend, "customerid", "inner").select(
-        "customerid", "gender", "age", "annual_income", "spending_score")
+        "customerid", "gender", "age", "annual_income", "spending_score").persist()
     csv_sink(joined.orderBy("customerid"), f"{out}/joined", mode="append", single_file=True)
     return joined
 
@@ -113,7 +114,7 @@ def kv_load_from_csv(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Load the full customer rows as key-value items keyed by customer id, omitting empty cells."""
     out = work_dir(spark, "kv_load_from_csv", out_dir)
     items, rejected = kv_loaded(landing(spark, tables_dir))
-    items = items.select("customerid", "gender", "age", "annual_income", "spending_score")
+    items = items.select("customerid", "gender", "age", "annual_income", "spending_score").persist()
     cu.kv_item_json(items, "customerid", ["customerid", "age", "annual_income", "spending_score"]) \
         .select("value").write.mode("overwrite").text(f"{out}/items")
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
@@ -124,7 +125,7 @@ def catalog_sort_export(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Register the full customer files as a catalog table, strip spaces, cast, export sorted by score."""
     out = work_dir(spark, "catalog_sort_export", out_dir)
     table, names = cu.catalog_table(under(landing(spark, tables_dir), FULL), "mall_customers")
-    typed = cu.strip_cast(table, keep_as_string=["gender"])
+    typed = cu.strip_cast(table, keep_as_string=["gender"]).persist()
     csv_sink(typed.orderBy(F.col("spending_score").asc_nulls_first()), f"{out}/export", single_file=True)
     return typed.toDF("customerid", "gender", "age", "annual_income", "spending_score", "note_1")
 
@@ -136,6 +137,7 @@ def merge_csv_folders(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Concatenate the order CSV files of all status folders into one CSV with one header."""
     out = work_dir(spark, "merge_csv_folders", out_dir)
     rows, rejected = fo.merge_csv_folders(under(landing(spark, tables_dir), "orders/"), ORDER_COLUMNS)
+    rows = rows.persist()
     csv_sink(rows, f"{out}/merged", single_file=True)
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     return rows
@@ -168,7 +170,7 @@ def drop_matching_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def transcode_to_utf8(spark: SparkSession, tables_dir: str, out_dir: str | None = None, charset: str = "EUC-KR") -> DataFrame:
     """Rewrite the legacy EUC-KR customer export as UTF-8 CSV files."""
     out = work_dir(spark, "transcode_to_utf8", out_dir)
-    rewritten = fo.transcode(under(landing(spark, tables_dir), "mall/legacy_euckr/"), charset)
+    rewritten = fo.transcode(under(landing(spark, tables_dir), "mall/legacy_euckr/"), charset).persist()
     files_sink(rewritten.select("file_path", "body"), f"{out}/files")
     return rewritten.select("file_path", F.posexplode("lines").alias("pos", "line")).select(
         "file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

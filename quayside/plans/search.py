@@ -120,14 +120,16 @@ def search_api_responses(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = work_dir(spark, "search_api_responses", out_dir)
     docs, analyzer = _products(spark, tables_dir)
     requests = read_table(spark, tables_dir, "search_requests").dropDuplicates(["request_id"])
-    log = se.search_log(requests, docs, analyzer)
-    append_search_log(log, f"{out}/search_log")
-    log = spark.read.parquet(f"{out}/search_log").drop("day")
     texts = requests.filter(~F.col("action").isin("rank-list", "login")).select(
         "request_id", "action",
         F.when(F.col("action") == "search", se.search_text(F.col("q"))).otherwise(F.col("q")).alias("query"))
     texts = texts.filter(F.col("query").isNotNull() & (F.col("query") != ""))
-    hits = se.rank_products(texts.select("query"), docs, analyzer, SEARCH_K)
+    # One ranking of every distinct text serves both the answers and the search log.
+    parquet_sink(se.rank_products(texts.select("query"), docs, analyzer, SEARCH_K), f"{out}/hits")
+    hits = spark.read.parquet(f"{out}/hits")
+    log = se.search_log(requests, docs, analyzer, ranked=hits)
+    append_search_log(log, f"{out}/search_log")
+    log = spark.read.parquet(f"{out}/search_log").drop("day")
     answered = texts.join(hits, "query").select("request_id", "action", "rank", "doc_id", "name", "score")
     ranks = se.rank_list(requests, log, 3, 10).join(requests.select("request_id", "action"), "request_id").select(
         "request_id", "action", "rank", F.lit(None).cast("string").alias("doc_id"), "name",

@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
     "spark.sql.legacy.javaCharsets": "true",
     "spark.sql.legacy.codingErrorAction": "true",
     "spark.ui.enabled": "false",
@@ -36,6 +37,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime SQL settings the jobs need to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    # Small shuffles feeding CPU-heavy steps (text analysis, CSV parsing) stay
+    # spread over the task slots; large shuffles are sized by the byte target.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16KB")
     # Undecodable bytes become replacement characters instead of failing the job.
     spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
     return spark

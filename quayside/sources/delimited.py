@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .files import decoded
+from .files import decoded, spread
 
 # A record: quoted fields or runs of unquoted characters, then one line end;
 # or a non-empty last record without a line end. Possessive quantifiers keep
@@ -54,7 +54,7 @@ def csv_records(files: DataFrame, charset: str = "UTF-8", skip_blank: bool = Tru
     the 1-based number of the data record in its file (blank lines are not
     records when ``skip_blank``). Header-only and empty files give no rows.
     """
-    per_file = files.select(
+    per_file = spread(files).select(
         "file_path",
         records(decoded(F.col("body"), charset)).alias("recs"),
     )

@@ -37,6 +37,19 @@ def under(files: DataFrame, prefix: str) -> DataFrame:
     return files.filter(F.col("file_path").startswith(prefix))
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Spread file rows over the cluster's task slots when they arrived in fewer splits.
+
+    A listing read with ``binaryFile`` is already split per file; a stored
+    inventory of small files may come as one split, which would parse every
+    file in one task. Only the partition count is inspected (no job runs).
+    """
+    slots = files.sparkSession.sparkContext.defaultParallelism
+    if files.isStreaming or files.rdd.getNumPartitions() >= slots:
+        return files
+    return files.repartition(slots, "file_path")
+
+
 def folder_of(path: Column) -> Column:
     """Path up to, not including, its last slash (empty for a top-level file)."""
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)

@@ -29,38 +29,72 @@ def slice_name(tag, start):
 LEDGER_SCHEMA = "line_key string, tag string, slice_start timestamp, host string, slice string, part long, dt string"
 
 
+def _slice_writer(root: str, index: int):
+    def run(rows):
+        import pyarrow.fs as pafs
+
+        fs, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+        made, current, out = set(), None, None
+        try:
+            for row in rows:
+                key = (row["dt"], row["slice"])
+                if key != current:
+                    if out is not None:
+                        out.close()
+                    folder = f"{base}/logs/{row['dt']}"
+                    if folder not in made:
+                        fs.create_dir(folder, recursive=True)
+                        made.add(folder)
+                    out = fs.open_output_stream(f"{folder}/{row['slice']}.{index}.json")
+                    current = key
+                out.write(row["json"].encode("utf-8") + b"\n")
+        finally:
+            if out is not None:
+                out.close()
+    return run
+
+
 def write_slices(spark: SparkSession, batch: DataFrame, root: str, index: int) -> None:
     """Append a batch of slice rows; lines already stored in their slice are skipped.
 
-    Slice files hold JSON lines ``{"message": ...}`` under
-    ``slices/dt=<day>/slice=<tag.minute>/part=<index>``: a line arriving after
-    its slice was first written lands in a further file of the same slice, so
-    no line is dropped. A ledger partitioned by day records each stored
-    line's key; only the days and slices a batch touches are read back from it.
+    Slice files hold JSON lines ``{"message": ...}`` at
+    ``logs/<yyyy-MM-dd>/<tag>.<yyyyMMddHHmm>.<index>.json``, where ``index`` is
+    the micro-batch: a line arriving after its slice was first written lands in
+    a further file of the same slice, so no line is dropped, and a rerun of a
+    batch rewrites the same files. Rows are shuffled by slice and each task
+    streams its slices to storage one file at a time. A ledger partitioned by
+    day records each stored line's key; only the days and slices a batch
+    touches are read back from it.
     """
     rows = batch.dropDuplicates(["line_key"]).withColumn("slice", slice_name(F.col("tag"), F.col("slice_start")))
-    touched = rows.select("dt", "slice").distinct().collect()
-    if not touched:
+    days = [r["dt"] for r in rows.select("dt").distinct().collect()]
+    if not days:
         return
     try:
-        stored = spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger")
-        wanted = F.array(*[F.struct(F.lit(r["dt"]).alias("dt"), F.lit(r["slice"]).alias("slice")) for r in touched])
-        days = sorted({r["dt"] for r in touched})
-        seen = stored.filter(F.col("dt").isin(days) & F.array_contains(wanted, F.struct("dt", "slice"))).select("line_key")
+        stored = spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger").filter(F.col("dt").isin(days))
+        seen = stored.join(rows.select("dt", "slice").distinct(), ["dt", "slice"], "left_semi").select("line_key")
         rows = rows.join(seen, "line_key", "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
     rows = rows.withColumn("part", F.lit(index).cast("long")).cache()
-    rows.select("message", "dt", "slice", "part").write.mode("append").partitionBy("dt", "slice", "part").json(f"{root}/slices")
-    rows.select("line_key", "tag", "slice_start", "host", "dt", "slice", "part").write.mode("append") \
+    (rows.select("dt", "slice", F.to_json(F.struct("message")).alias("json"))
+     .repartition("dt", "slice").sortWithinPartitions("dt", "slice")
+     .foreachPartition(_slice_writer(root, index)))
+    rows.select("line_key", "tag", "slice_start", "host", "slice", "part", "dt").write.mode("append") \
         .partitionBy("dt").parquet(f"{root}/ledger")
     rows.unpersist()
 
 
 def read_slice_files(spark: SparkSession, root: str) -> DataFrame:
-    """The slice files as written: ``message`` with ``dt, slice, part`` from their folders."""
-    return spark.read.schema("message string, dt string, slice string, part long").json(f"{root}/slices")
+    """The slice files as written: ``message`` with ``dt``, ``slice`` and ``part`` from their names."""
+    raw = spark.read.schema("message string").json(f"{root}/logs/*/*.json").withColumn("f", F.input_file_name())
+    return raw.select(
+        "message",
+        F.regexp_extract("f", r"/logs/([^/]+)/", 1).alias("dt"),
+        F.regexp_extract("f", r"/([^/]+)\.[0-9]+\.json$", 1).alias("slice"),
+        F.regexp_extract("f", r"\.([0-9]+)\.json$", 1).cast("long").alias("part"),
+    )
 
 
 def line_events(lines: DataFrame) -> DataFrame:
