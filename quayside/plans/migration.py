@@ -105,12 +105,17 @@ def archive_aged_days(spark: SparkSession, tables_dir: str, out_dir: str | None
     return first.select("day", "docs")
 
 
-def incremental_copy(spark: SparkSession, files: DataFrame, dst_root: str) -> DataFrame:
-    """Copy files whose destination copy is missing or differs in size; returns the copied ``file_path, size_bytes``."""
-    todo = mg.files_to_copy(files, dst_root).cache()
-    files_sink(todo, dst_root)
-    copied = todo.select("file_path", "size_bytes")
-    return copied
+def incremental_copy(spark: SparkSession, files: DataFrame, dst_root: str, out_dir: str | None = None) -> DataFrame:
+    """Copy files whose destination copy is missing or differs in size; returns the copied ``file_path, size_bytes``.
+
+    The destination is checked once and the decision written as a listing, so
+    the copy and the returned rows agree even though the destination changes.
+    """
+    out = work_dir(spark, "incremental_copy", out_dir)
+    mg.files_to_copy(files, dst_root).select("file_path", "size_bytes").write.parquet(f"{out}/listing")
+    listing = spark.read.parquet(f"{out}/listing")
+    files_sink(files.join(listing.select("file_path"), "file_path", "left_semi"), dst_root)
+    return listing
 
 
 def migration_reconcile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -199,3 +199,10 @@ def test_movie_multi_field_search(spark):
         ranked = sorted(((d, round(s, 6)) for d, s in best.items()), key=lambda x: (-x[1], x[0]))[:25]
         expected += [(q, i + 1, d, titles[d], s) for i, (d, s) in enumerate(ranked)]
     assert rows(search.movie_multi_field_search(spark, folder)) == Counter(tuple(norm(x) for x in e) for e in expected)
+
+
+def test_streaming_search_log_equals_batch_log(spark, world):
+    from quayside.plans import streams
+
+    folder, log, *_ = world
+    assert rows(streams.streaming_search_log(spark, folder)) == Counter(log)
