@@ -96,7 +96,7 @@ def snapshot(spark: SparkSession, tables: dict[str, DataFrame], repo: str, name:
                           F.when(F.col("changed"), F.lit(name)).otherwise(F.col("old_holder")).alias("holder")).collect()
         changed = [r["_bucket"] for r in plan if r["changed"]]
         if changed:
-            (b.filter(F.col("_bucket").isin(changed)).drop("_row_hash").write.mode("overwrite")
+            (b.filter(F.col("_bucket").isin(changed)).drop("_row_hash").hint("rebalance", "_bucket").write.mode("overwrite")
              .partitionBy("_bucket").parquet(f"{repo}/data/snapshot={name}/table={table}"))
         rows += [(name, table, int(r["_bucket"]), int(r["rows"]), r["fingerprint"], r["holder"], bool(r["changed"]), taken) for r in plan]
         b.unpersist()
@@ -106,6 +106,12 @@ def snapshot(spark: SparkSession, tables: dict[str, DataFrame], repo: str, name:
     return man
 
 
+def fingerprints(df: DataFrame, buckets: int = SNAPSHOT_BUCKETS) -> DataFrame:
+    """Per hash bucket: row count and the sum of row hashes (equal multisets give equal fingerprints)."""
+    return _bucketed(df, buckets).groupBy(F.col("_bucket").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("_row_hash").cast("decimal(38,0)")).alias("fingerprint"))
+
+
 def restore(spark: SparkSession, repo: str, name: str, tables: list[str]) -> tuple[dict[str, DataFrame], list[str]]:
     """Tables of snapshot ``name`` read from the buckets that hold them; names not in it are skipped and returned."""
     man = spark.read.parquet(f"{repo}/_manifest").filter(F.col("snapshot") == name).collect()
@@ -135,7 +141,7 @@ def archive_aged_days(spark: SparkSession, log: DataFrame, day_col: str, as_of:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
     aged = aged.cache()
-    aged.write.mode("append").partitionBy(day_col).parquet(f"{archive}/data")
+    aged.hint("rebalance", day_col).write.mode("append").partitionBy(day_col).parquet(f"{archive}/data")
     archived = aged.groupBy(F.col(day_col).alias("day")).agg(F.count(F.lit(1)).alias("docs"))
     archived.write.mode("append").parquet(manifest_path)
     aged.unpersist()

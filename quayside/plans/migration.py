@@ -68,10 +68,11 @@ def json_dump_bounded(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def snapshot_restore(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Snapshot three tables twice (the second writes only changed buckets), restore, and reconcile counts.
+    """Snapshot three tables twice (the second writes only changed buckets), restore, and reconcile.
 
     Returns one row per requested table: rows in the source, rows restored,
-    buckets written by each snapshot, and whether the restored rows equal the source.
+    buckets written by each snapshot, and whether the restored rows equal the
+    source (same row count and row-hash sum in every bucket).
     """
     out = work_dir(spark, "snapshot_restore", out_dir)
     prepare(spark)
@@ -85,11 +86,12 @@ def snapshot_restore(spark: SparkSession, tables_dir: str, out_dir: str | None =
     for n in names:
         src = tables[n]
         back = restored.get(n)
-        back_rows = back.count() if back is not None else 0
-        equal = back is not None and src.exceptAll(back.select(*src.columns)).isEmpty() and back.select(*src.columns).exceptAll(src).isEmpty()
+        saved = {(r["bucket"], r["rows"], r["fingerprint"]) for r in second.filter(F.col("table") == n).collect()}
+        got = set() if back is None else {(r["bucket"], r["rows"], r["fingerprint"])
+                                          for r in mg.fingerprints(back.select(*src.columns)).collect()}
         w1 = first.filter((F.col("table") == n) & F.col("written")).count()
         w2 = second.filter((F.col("table") == n) & F.col("written")).count()
-        rows.append((n, src.count(), back_rows, w1, w2, bool(equal)))
+        rows.append((n, sum(r[1] for r in saved), sum(r[1] for r in got), w1, w2, got == saved))
     for n in skipped:
         rows.append((n, 0, 0, 0, 0, False))
     return spark.createDataFrame(rows, "table string, source_rows long, restored_rows long, buckets_first long, buckets_second long, equal boolean")

@@ -70,7 +70,7 @@ def build_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_search_log(log: DataFrame, path: str) -> str:
     """Append log rows to a collection partitioned by UTC day of ``ts``."""
-    log.withColumn("day", F.to_date("ts")).write.mode("append").partitionBy("day").parquet(path)
+    log.withColumn("day", F.to_date("ts")).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
     return path
 
 

@@ -31,6 +31,8 @@ def csv_sink(
 
 
 def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> str:
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -74,7 +74,7 @@ class KeyedStore:
             .agg(F.max_by(F.struct(*payload), F.struct(F.col(self.order), F.col(DELETED))).alias("r"))
             .select(*self.key, "r.*")
         )
-        (latest.withColumn(EPOCH, F.lit(epoch)).write.mode("overwrite")
+        (latest.withColumn(EPOCH, F.lit(epoch)).hint("rebalance", BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH, BUCKET).parquet(f"{self.root}/data"))
         rows = [(int(b), int(epoch)) for b in touched]
         self.spark.createDataFrame(rows, "bucket int, epoch long").write.mode("append").parquet(self.manifest_path)

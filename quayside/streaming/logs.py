@@ -81,7 +81,7 @@ def write_slices(spark: SparkSession, batch: DataFrame, root: str, index: int) -
     (rows.select("dt", "slice", F.to_json(F.struct("message")).alias("json"))
      .repartition("dt", "slice").sortWithinPartitions("dt", "slice")
      .foreachPartition(_slice_writer(root, index)))
-    rows.select("line_key", "tag", "slice_start", "host", "slice", "part", "dt").write.mode("append") \
+    rows.select("line_key", "tag", "slice_start", "host", "slice", "part", "dt").hint("rebalance", "dt").write.mode("append") \
         .partitionBy("dt").parquet(f"{root}/ledger")
     rows.unpersist()
 
