@@ -2,8 +2,9 @@
 
 A table of queries goes in and a table of ranked hits comes out. The
 postings table is the inverted index: ``(doc_id, term, tf, dl)``. Queries
-join it on ``term`` (Spark picks broadcast or shuffle by the measured size;
-adaptive execution splits hot terms), partial scores sum per
+join it on ``term``: the postings are broadcast only when their counted row
+count is under ``BROADCAST_POSTINGS_ROWS``, otherwise both sides shuffle on
+``term`` and adaptive execution splits hot terms. Partial scores sum per
 ``(query, doc)``, and a ``row_number`` filter becomes a per-group limit that
 runs before and after the shuffle.
 """
@@ -20,6 +21,8 @@ from ..functions.analysis import Analyzer
 
 K1 = 1.2
 B = 0.75
+# Postings rows (about 50 bytes each) up to which the index is shipped whole to every task.
+BROADCAST_POSTINGS_ROWS = 2_000_000
 
 
 def current_documents(docs: DataFrame, id_col: str = "doc_id", order: tuple[str, ...] = ("bulk_file", "line_no")) -> DataFrame:
@@ -38,23 +41,25 @@ def analyzed_positions(df: DataFrame, text_col: str, analyzer: Analyzer, id_col:
 
 
 def build_postings(docs: DataFrame, text_col: str, analyzer: Analyzer, id_col: str = "doc_id") -> tuple[DataFrame, DataFrame]:
-    """Term frequencies and lengths: (postings ``doc_id, term, tf, dl``; doc lengths ``doc_id, dl``).
+    """Term frequencies and lengths: (postings ``doc_id, term, tf, dl``; doc lengths ``doc_id, dl, terms``).
 
     ``dl`` counts positions after replacement; equivalent members added at a
     position do not lengthen the document.
     """
     pos = analyzed_positions(docs, text_col, analyzer, id_col).withColumn("dl", F.size("positions").cast("bigint"))
-    lengths = pos.select(id_col, "dl")
+    # Distinct terms per document: the number of postings rows it yields.
+    lengths = pos.select(id_col, "dl", F.size(F.array_distinct(F.flatten(
+        F.transform("positions", analyzer.expand)))).cast("bigint").alias("terms"))
     terms = pos.select(id_col, "dl", F.explode("positions").alias("p")).select(
         id_col, "dl", F.explode(F.array_distinct(analyzer.expand(F.col("p")))).alias("term"))
     postings = terms.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"))
     return postings.select(id_col, "term", F.col("tf").cast("bigint").alias("tf"), "dl"), lengths
 
 
-def corpus_stats(lengths: DataFrame) -> tuple[int, float]:
-    """Document count and mean length: two scalars, collected."""
-    row = lengths.agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).first()
-    return int(row["n"] or 0), float(row["avgdl"] or 0.0)
+def corpus_stats(lengths: DataFrame) -> tuple[int, float, int]:
+    """Document count, mean length and postings row count: three scalars, collected."""
+    row = lengths.agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl"), F.sum("terms").alias("postings")).first()
+    return int(row["n"] or 0), float(row["avgdl"] or 0.0), int(row["postings"] or 0)
 
 
 def query_terms(queries: DataFrame, analyzer: Analyzer, query_col: str = "query") -> DataFrame:
@@ -71,16 +76,23 @@ def bm25(tf: Column, dl: Column, df_: Column, n: int, avgdl: float) -> Column:
 
 
 def score(qterms: DataFrame, postings: DataFrame, n: int, avgdl: float, id_col: str = "doc_id",
-          query_col: str = "query", extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Summed BM25 per (query, doc) over distinct query terms; ``extra_keys`` keeps e.g. a field apart."""
+          query_col: str = "query", extra_keys: tuple[str, ...] = (), postings_rows: int | None = None) -> DataFrame:
+    """Summed BM25 per (query, doc) over distinct query terms; ``extra_keys`` keeps e.g. a field apart.
+
+    ``postings_rows`` is the counted size of ``postings``. Under
+    ``BROADCAST_POSTINGS_ROWS`` the postings are broadcast and the query terms
+    are hashed by query into a fixed number of partitions (adaptive execution
+    would merge such a small input into one task): the (query, doc) pairs, their
+    sum and the per-query top-k then run spread out with no further shuffle.
+    Above it, or when unknown, the join shuffles both sides on ``term``.
+    """
     keys = ["term", *extra_keys]
     dfs = postings.groupBy(*keys).agg(F.count(F.lit(1)).alias("df"))
-    # A small query table fans out to many (query, doc) pairs in the join. Hash
-    # it by query into a fixed number of partitions (adaptive execution would
-    # merge such a small input into one task): the pairs, their per-(query, doc)
-    # sum and the per-query top-k then all run spread out without another shuffle.
-    parts = int(qterms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hits = qterms.repartition(parts, query_col).join(postings, "term").join(dfs, keys)
+    if postings_rows is not None and postings_rows <= BROADCAST_POSTINGS_ROWS:
+        parts = int(qterms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hits = qterms.repartition(parts, query_col).join(F.broadcast(postings), "term").join(F.broadcast(dfs), keys)
+    else:
+        hits = qterms.join(postings, "term").join(dfs, keys)
     return hits.groupBy(query_col, id_col, *extra_keys).agg(
         F.sum(bm25(F.col("tf"), F.col("dl"), F.col("df"), n, avgdl)).alias("score"))
 
@@ -112,9 +124,9 @@ def search_user(q: Column) -> Column:
 def rank_products(queries: DataFrame, docs: DataFrame, analyzer: Analyzer, k: int) -> DataFrame:
     """Top-k current products per distinct query text: ``query, rank, doc_id, name, prd_no, score``."""
     postings, lengths = build_postings(docs, "name", analyzer)
-    n, avgdl = corpus_stats(lengths)
+    n, avgdl, rows = corpus_stats(lengths)
     qs = queries.filter(F.col("query").isNotNull() & (F.col("query") != "")).select("query").distinct()
-    ranked = top_k(score(query_terms(qs, analyzer), postings, n, avgdl), k)
+    ranked = top_k(score(query_terms(qs, analyzer), postings, n, avgdl, postings_rows=rows), k)
     return ranked.join(docs.select("doc_id", "name", "prd_no"), "doc_id").select(
         "query", F.col("rank").cast("int").alias("rank"), "doc_id", "name", "prd_no", "score")
 

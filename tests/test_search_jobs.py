@@ -58,6 +58,24 @@ def test_product_search(spark, world):
     assert rows(search.product_search(spark, folder)) == Counter(tuple(norm(x) for x in e) for e in expected)
 
 
+def test_product_search_shuffled_index(spark, world, monkeypatch):
+    """A postings table too large to broadcast is shuffle-joined on term, with the same hits."""
+    folder, log, an, docs, idx = world
+    queries = {sb.split_q(r["q"])[0] for r in sb.read(folder, "search_requests") if r["action"] == "search"}
+    expected = [(q, rk, d, docs[d]["name"], docs[d]["prd_no"], s)
+                for q in queries if q for rk, d, s in sb.rank(q, an, idx, 25)]
+    monkeypatch.setattr(se, "BROADCAST_POSTINGS_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranked = search.product_search(spark, folder)
+        got = rows(ranked)
+        plan = ranked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert got == Counter(tuple(norm(x) for x in e) for e in expected)
+
+
 def test_autocomplete_suggest(spark, world):
     folder, log, an, docs, idx = world
     queries = {r["q"] for r in sb.read(folder, "search_requests")
