@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 LINE_COLUMNS = ["host", "tag", "path", "byte_offset", "read_at", "line"]
 SLICE_WAIT_SECONDS = 10
+# Lines per file of one slice in one batch; a larger slice is split over
+# several files (``<slice>.<index>-<n>.json``) written by separate tasks.
+SLICE_FILE_LINES = 1_000_000
 
 
 def slice_rows(lines: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def _slice_writer(root: str, index: int):
         made, current, out = set(), None, None
         try:
             for row in rows:
-                key = (row["dt"], row["slice"])
+                key = (row["dt"], row["slice"], row["sub"])
                 if key != current:
                     if out is not None:
                         out.close()
@@ -45,7 +48,8 @@ def _slice_writer(root: str, index: int):
                     if folder not in made:
                         fs.create_dir(folder, recursive=True)
                         made.add(folder)
-                    out = fs.open_output_stream(f"{folder}/{row['slice']}.{index}.json")
+                    suffix = f"{index}" if row["sub"] == 0 else f"{index}-{row['sub']}"
+                    out = fs.open_output_stream(f"{folder}/{row['slice']}.{suffix}.json")
                     current = key
                 out.write(row["json"].encode("utf-8") + b"\n")
         finally:
@@ -62,7 +66,9 @@ def write_slices(spark: SparkSession, batch: DataFrame, root: str, index: int) -
     the micro-batch: a line arriving after its slice was first written lands in
     a further file of the same slice, so no line is dropped, and a rerun of a
     batch rewrites the same files. Rows are shuffled by slice and each task
-    streams its slices to storage one file at a time. A ledger partitioned by
+    streams its slices to storage one file at a time; a slice with more than
+    ``SLICE_FILE_LINES`` lines in the batch is split by a hash of each line over
+    several files, so no single task holds a hot slice. A ledger partitioned by
     day records each stored line's key; only the days and slices a batch
     touches are read back from it.
     """
@@ -78,8 +84,11 @@ def write_slices(spark: SparkSession, batch: DataFrame, root: str, index: int) -
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
     rows = rows.withColumn("part", F.lit(index).cast("long")).cache()
-    (rows.select("dt", "slice", F.to_json(F.struct("message")).alias("json"))
-     .repartition("dt", "slice").sortWithinPartitions("dt", "slice")
+    sizes = rows.groupBy("dt", "slice").agg(F.ceil(F.count(F.lit(1)) / F.lit(SLICE_FILE_LINES)).alias("files"))
+    (rows.join(sizes, ["dt", "slice"])
+     .select("dt", "slice", F.pmod(F.xxhash64("line_key"), F.col("files")).alias("sub"),
+             F.to_json(F.struct("message")).alias("json"))
+     .repartition("dt", "slice", "sub").sortWithinPartitions("dt", "slice", "sub")
      .foreachPartition(_slice_writer(root, index)))
     rows.select("line_key", "tag", "slice_start", "host", "slice", "part", "dt").hint("rebalance", "dt").write.mode("append") \
         .partitionBy("dt").parquet(f"{root}/ledger")
@@ -87,13 +96,13 @@ def write_slices(spark: SparkSession, batch: DataFrame, root: str, index: int) -
 
 
 def read_slice_files(spark: SparkSession, root: str) -> DataFrame:
-    """The slice files as written: ``message`` with ``dt``, ``slice`` and ``part`` from their names."""
+    """The slice files as written: ``message`` with ``dt``, ``slice`` and ``part`` (the batch) from their names."""
     raw = spark.read.schema("message string").json(f"{root}/logs/*/*.json").withColumn("f", F.input_file_name())
     return raw.select(
         "message",
         F.regexp_extract("f", r"/logs/([^/]+)/", 1).alias("dt"),
-        F.regexp_extract("f", r"/([^/]+)\.[0-9]+\.json$", 1).alias("slice"),
-        F.regexp_extract("f", r"\.([0-9]+)\.json$", 1).cast("long").alias("part"),
+        F.regexp_extract("f", r"/([^/]+)\.[0-9]+(?:-[0-9]+)?\.json$", 1).alias("slice"),
+        F.regexp_extract("f", r"\.([0-9]+)(?:-[0-9]+)?\.json$", 1).cast("long").alias("part"),
     )
 
 
