@@ -1,8 +1,10 @@
 """A keyed Parquet table kept current from micro-batches, without a table-format library.
 
-Rows are spread over hash buckets of the key. Each batch rewrites only the
-buckets its changes touch, as a new version folder, and then records the
-versions in a small manifest; readers take the latest version per bucket.
+Rows are spread over hash buckets of the key, or, for a table keyed by time,
+over the days of a timestamp key column (``day_of``), so that the days a batch
+touches are all it rewrites. Each batch rewrites only the buckets its changes
+touch, as a new version folder, and then records the versions in a small
+manifest; readers take the latest version per bucket.
 A change replaces a stored row only when its order value is not older, so a
 replayed batch leaves the table unchanged and an old change arriving late
 cannot undo a newer one. Deleted keys stay as tombstones with their order
@@ -20,14 +22,19 @@ EPOCH = "_epoch"
 
 
 class KeyedStore:
-    def __init__(self, spark: SparkSession, root: str, key: list[str], order: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, key: list[str], order: str, buckets: int = 16,
+                 day_of: str | None = None):
         self.spark, self.root, self.key, self.order, self.buckets = spark, root.rstrip("/"), key, order, buckets
+        self.day_of = day_of
 
     @property
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
     def _bucket(self):
+        if self.day_of is not None:
+            # Days since 1970-01-01 (UTC session time zone) of the key's timestamp.
+            return F.datediff(F.to_date(F.col(self.day_of)), F.lit("1970-01-01").cast("date")).cast("int")
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
     def _versions(self, before_epoch: int | None = None) -> dict[int, int]:
