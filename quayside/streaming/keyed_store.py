@@ -19,18 +19,43 @@ from pyspark.sql import functions as F
 DELETED = "_deleted"
 BUCKET = "_bucket"
 EPOCH = "_epoch"
+# Hash bucket count of a new store: at least MIN_BUCKETS, and about
+# ROWS_PER_BUCKET rows of the first batch (a change feed's initial snapshot) per bucket.
+MIN_BUCKETS = 16
+ROWS_PER_BUCKET = 2_000_000
 
 
 class KeyedStore:
-    def __init__(self, spark: SparkSession, root: str, key: list[str], order: str, buckets: int = 16,
+    def __init__(self, spark: SparkSession, root: str, key: list[str], order: str, buckets: int | None = None,
                  day_of: str | None = None):
         self.spark, self.root, self.key, self.order, self.buckets = spark, root.rstrip("/"), key, order, buckets
         self.day_of = day_of
+        self._count_fixed = False
 
     @property
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
+    def _fix_bucket_count(self, first: DataFrame) -> None:
+        """Settle the hash bucket count once per store and keep it with the data.
+
+        A store that exists keeps its recorded count; a new one takes the given
+        count, or sizes it from the first batch.
+        """
+        if self._count_fixed:
+            return
+        self._count_fixed = True
+        layout = f"{self.root}/_layout"
+        try:
+            self.buckets = int(self.spark.read.parquet(layout).first()["buckets"])
+            return
+        except Exception as err:  # no layout yet: the store is created by this batch
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+        if self.buckets is None:
+            self.buckets = max(MIN_BUCKETS, -(-first.count() // ROWS_PER_BUCKET))
+        self.spark.createDataFrame([(int(self.buckets),)], "buckets int").write.mode("overwrite").parquet(layout)
+
     def _bucket(self):
         if self.day_of is not None:
             # Days since 1970-01-01 (UTC session time zone) of the key's timestamp.
@@ -68,6 +93,8 @@ class KeyedStore:
 
     def apply(self, changes: DataFrame, epoch: int) -> None:
         """Merge ``changes`` (key, order, payload and a boolean ``_deleted``) as version ``epoch``."""
+        if self.day_of is None:
+            self._fix_bucket_count(changes)
         changes = changes.withColumn(BUCKET, self._bucket())
         touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
         if not touched:
