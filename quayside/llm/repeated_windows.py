@@ -113,16 +113,17 @@ def sketch(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def _repeats(shared, size: int):
-    """Windows estimated to be repeated, once a block; and as runs (key null) what a block itself has twice."""
-    schema = pa.schema([("key", pa.int64()), ("check", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+    """Windows estimated to be repeated, once a block (length 0); and as runs (key null) what a block itself has twice."""
+    schema = pa.schema([("key", pa.int64()), ("check", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("length", pa.int32())])
 
     def send(key: np.ndarray, check: np.ndarray, doc: np.ndarray, start: np.ndarray) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((start, doc, check, key))
-        key, check, doc, start = key[order], check[order], doc[order], start[order]
         new = np.ones(len(key), bool)
-        new[1:] = (key[1:] != key[:-1]) | (check[1:] != check[:-1])
-        head = np.flatnonzero(new)[np.cumsum(new) - 1]
-        yield pa.record_batch([key[new], check[new], doc[new], start[new], start[new] + np.int32(size)], schema=schema)
+        new[1:] = (np.diff(key[order]) != 0) | (np.diff(check[order]) != 0)
+        # In the order of the texts, ids and places compress well on their way.
+        own = np.sort(order[new])
+        yield pa.record_batch([key[own], check[own], doc[own], start[own], np.broadcast_to(np.int32(0), len(own))], schema=schema)
+        doc, start, head = doc[order], start[order], np.flatnonzero(new)[np.cumsum(new) - 1]
         again = (doc != doc[head]) | (start != start[head])
         doc, start = doc[again], start[again]
         order = np.lexsort((start, doc))
@@ -131,7 +132,7 @@ def _repeats(shared, size: int):
             cut = np.flatnonzero((doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + size)) + 1
             first, last = np.concatenate([[0], cut]), np.concatenate([cut, [len(doc)]]) - 1
             none = pa.nulls(len(first), pa.int64())
-            yield pa.record_batch([none, none, doc[first], start[first], start[last] + np.int32(size)], schema=schema)
+            yield pa.record_batch([none, none, doc[first], start[first], start[last] - start[first] + np.int32(size)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, kept, held = shared.value, [], 0
@@ -169,8 +170,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.concatenate([[0], np.cumsum(runs.value_lengths().fill_null(0).to_numpy())])
             flat = runs.flatten()
             owner = np.repeat(found.first[:-1], np.diff(ends))
-            starts, stops = flat.field(0).to_numpy(), flat.field(1).to_numpy()
-            gone = covered(starts + owner, stops - starts, len(found))
+            gone = covered(flat.field(0).to_numpy() + owner, flat.field(1).to_numpy(), len(found))
             left = np.flatnonzero(~gone)
             data, kept = found.data.tobytes(), np.searchsorted(left, found.first)
             pieces = [data[a:b] for a, b in zip(found.starts[left].tolist(), found.ends[left].tolist())]
@@ -189,11 +189,11 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
     """
     rows = texts(docs, id_col, text_col).withColumn("doc", F.coalesce("doc", F.lit(NO_ID)))
     often = docs.sparkSession.sparkContext.broadcast(sketch(rows, size))
-    found = rows.mapInArrow(_repeats(often, size), "key long, check long, doc long, start int, end int")
+    found = rows.mapInArrow(_repeats(often, size), "key long, check long, doc long, start int, length int")
     # Runs that a block itself has twice are spread by document; they have no first place to compare with.
     same = Window.partitionBy(F.coalesce("key", "doc"), "check").orderBy("doc", "start")
     later = found.withColumn("first", F.first(F.struct("doc", "start")).over(same)).where(F.col("key").isNull() | (F.col("first") != F.struct("doc", "start")))
-    runs = later.groupBy(F.col("doc").alias("owner")).agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    runs = later.groupBy(F.col("doc").alias("owner")).agg(F.collect_list(F.struct("start", F.when(F.col("length") == 0, size).otherwise(F.col("length")).alias("length"))).alias("runs"))
     joined = rows.join(runs, F.col("doc") == F.col("owner"), "left").select("doc", "text", "runs")
     cut = joined.mapInArrow(_cut, "doc long, n_words long, n_removed long, text string")
     return cut.withColumn("doc", F.nullif("doc", F.lit(NO_ID)))
