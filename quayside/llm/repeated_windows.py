@@ -113,7 +113,7 @@ def sketch(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def _repeats(shared, size: int):
-    """Windows estimated to be repeated, once a block (length 0); and as runs (key null) what a block itself has twice."""
+    """Windows estimated to be repeated, once a block (length 0); and as runs (check null) what a block itself has twice."""
     schema = pa.schema([("key", pa.int64()), ("check", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("length", pa.int32())])
 
     def send(key: np.ndarray, check: np.ndarray, doc: np.ndarray, start: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -132,7 +132,7 @@ def _repeats(shared, size: int):
             cut = np.flatnonzero((doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + size)) + 1
             first, last = np.concatenate([[0], cut]), np.concatenate([cut, [len(doc)]]) - 1
             none = pa.nulls(len(first), pa.int64())
-            yield pa.record_batch([none, none, doc[first], start[first], start[last] - start[first] + np.int32(size)], schema=schema)
+            yield pa.record_batch([doc[first], none, doc[first], start[first], start[last] - start[first] + np.int32(size)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, kept, held = shared.value, [], 0
@@ -191,8 +191,8 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
     often = docs.sparkSession.sparkContext.broadcast(sketch(rows, size))
     found = rows.mapInArrow(_repeats(often, size), "key long, check long, doc long, start int, length int")
     # Runs that a block itself has twice are spread by document; they have no first place to compare with.
-    same = Window.partitionBy(F.coalesce("key", "doc"), "check").orderBy("doc", "start")
-    later = found.withColumn("first", F.first(F.struct("doc", "start")).over(same)).where(F.col("key").isNull() | (F.col("first") != F.struct("doc", "start")))
+    same = Window.partitionBy("key", "check").orderBy("doc", "start")
+    later = found.withColumn("first", F.first(F.struct("doc", "start")).over(same)).where(F.col("check").isNull() | (F.col("first") != F.struct("doc", "start")))
     runs = later.groupBy(F.col("doc").alias("owner")).agg(F.collect_list(F.struct("start", F.when(F.col("length") == 0, size).otherwise(F.col("length")).alias("length"))).alias("runs"))
     joined = rows.join(runs, F.col("doc") == F.col("owner"), "left").select("doc", "text", "runs")
     cut = joined.mapInArrow(_cut, "doc long, n_words long, n_removed long, text string")
