@@ -28,8 +28,9 @@ CAPACITY = 2048
 SEPARATOR = 0
 #: Pieces packed together; a group wastes about one sequence, whatever the number of groups.
 GROUP = 20_000
-#: Emptying a sequence is given up after so many failures in a row.
+#: The local search of a group ends after so many sequences in a row from which nothing can be taken, or so many steps.
 PATIENCE = 60
+MOST_STEPS = 500
 TABLE_BITS = 20
 MOST_IDS = 8 << 20
 
@@ -184,17 +185,18 @@ def empty_by_exchange(lengths: np.ndarray, owner: np.ndarray, capacity: int = CA
     owner = owner.copy()
     fill = np.bincount(owner, lengths).astype(np.int64)
     failed: set[int] = set()
-    while len(failed) < patience and capacity * np.count_nonzero(fill) - fill.sum() >= capacity:
+    steps = 0
+    while len(failed) < patience and steps < MOST_STEPS and capacity * np.count_nonzero(fill) - fill.sum() >= capacity:
         order = [s for s in np.argsort(fill, kind="stable").tolist() if fill[s] and s not in failed]
         if len(order) < 2:
             break
-        source = order[0]
+        source, before = order[0], steps
         while fill[source] and _exchange(lengths, owner, fill, source, capacity):
-            pass
+            steps += 1
+        if steps > before:
+            failed.clear()
         if fill[source]:
             failed.add(source)
-        else:
-            failed.clear()
     return owner
 
 
@@ -250,7 +252,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     rows = saved(pieces)
     groups = 1 + rows.count() // GROUP
-    dealt = rows.withColumn("group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
+    # Dealt out in order of length, so that every group has its share of each.
+    number = F.monotonically_increasing_id()
+    dealt = rows.withColumn("group", number).orderBy("length", "group").withColumn("group", F.pmod(number, F.lit(groups)))
     schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
     return dealt.groupBy("group").applyInPandas(_pack(capacity), f"{schema}, sequence long, offset long")
 

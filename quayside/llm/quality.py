@@ -90,8 +90,8 @@ def fit(found: np.ndarray, good: np.ndarray, seed: int = 7) -> Ranker:
     The cut is the quantile of all scores that makes the fewest mistakes on them.
     With good or bad documents alone there is no preference: all score 0.5.
     """
-    if not len(found) or good.all() or not good.any():
-        width = found.shape[1] if found.ndim == 2 else 0
+    if good.all() or not good.any():
+        width = found.shape[1]
         return Ranker(np.zeros(width), np.ones(width), np.zeros(2 * width), math.log(CUTOFF / (1 - CUTOFF)))
     rng = np.random.default_rng(seed)
     ranker = Ranker(found.mean(axis=0), found.std(axis=0) + 1e-9, np.zeros(2 * found.shape[1]))
@@ -123,7 +123,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), (F.col(label_col) == 1).alias("good"))
     chosen = chosen.orderBy(F.xxhash64("doc"), "good").limit(sample)
     rows = texts(docs, id_col, text_col).join(F.broadcast(chosen), "doc").select("text", "good").mapInArrow(_measured, "good boolean, measures array<double>").limit(2 * sample).toArrow()
-    return fit(np.array(rows.column("measures").to_pylist(), float), np.array(rows.column("good").to_pylist(), bool))
+    width = measures(pa.array([""])).shape[1]
+    return fit(np.array(rows.column("measures").to_pylist(), float).reshape(-1, width), np.array(rows.column("good").to_pylist(), bool))
 
 
 def _scores(ranker: Ranker):
