@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.delimited import by_name, csv_records
+from ..sources.delimited import by_name, csv_records, fields, records
 from ..sources.files import decoded, folder_of, spread
 
 
@@ -25,13 +25,8 @@ def merge_csv_folders(files: DataFrame, schema: list[str], folder_pattern: str =
         *[by_name(F.col("header"), F.col("fields"), c).alias(c) for c in schema],
         F.regexp_extract("file_path", folder_pattern, 1).alias("folder"),
     )
-    headers = files.select(
-        "file_path",
-        F.get(F.regexp_extract_all(decoded(F.col("body")), F.lit(r"^[^\r\n]*"), 0), 0).alias("line"),
-    ).filter(F.col("line") != "")
-    rejected = headers.filter(
-        F.array_sort(F.split("line", ",")) != want
-    ).select("file_path", F.col("line").alias("header"))
+    headers = files.select("file_path", F.get(records(decoded(F.col("body"))), 0).alias("header")).filter(F.col("header") != "")
+    rejected = headers.filter(F.array_sort(fields(F.col("header"))) != want)
     return rows, rejected
 
 

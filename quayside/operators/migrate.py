@@ -58,7 +58,8 @@ SNAPSHOT_BUCKETS = 32
 
 
 def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    # Written out as JSON, a NULL keeps its place, so moving a value between columns changes the hash.
+    row_hash = F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}))
     return df.withColumn("_row_hash", row_hash).withColumn("_bucket", F.pmod("_row_hash", F.lit(buckets)).cast("int"))
 
 

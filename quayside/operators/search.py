@@ -114,11 +114,11 @@ def top_k(scored: DataFrame, k: int, query_col: str = "query", id_col: str = "do
 
 def search_text(q: Column) -> Column:
     """Text of a ``text/user`` query: everything before the last slash (all of ``q`` without one)."""
-    return F.when(q.contains("/"), F.regexp_extract(q, r"^(.*)/[^/]*$", 1)).otherwise(q)
+    return F.when(q.contains("/"), F.regexp_extract(q, r"(?s)^(.*)/[^/]*\z", 1)).otherwise(q)
 
 
 def search_user(q: Column) -> Column:
-    return F.when(q.contains("/"), F.regexp_extract(q, r"/([^/]*)$", 1))
+    return F.when(q.contains("/"), F.regexp_extract(q, r"/([^/]*)\z", 1))
 
 
 def rank_products(queries: DataFrame, docs: DataFrame, analyzer: Analyzer, k: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.analysis import Analyzer, load_analyzer, plain_tokens
 from ..operators import search as se
-from ..session import prepare, read_table, work_dir
+from ..session import path_exists, prepare, read_table, work_dir
 from ..sinks import parquet_sink
 
 UTC = dt.timezone.utc
@@ -69,7 +69,9 @@ def build_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_search_log(log: DataFrame, path: str) -> str:
-    """Append log rows to a collection partitioned by UTC day of ``ts``."""
+    """Append log rows to a collection partitioned by UTC day of ``ts``; requests that it already holds are left out."""
+    if path_exists(log.sparkSession, path):
+        log = log.join(log.sparkSession.read.parquet(path).select("request_id"), "request_id", "left_anti").select(*log.columns)
     log.withColumn("day", F.to_date("ts")).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
     return path
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def csv_sink(
@@ -24,6 +23,8 @@ def csv_sink(
     if single_file:
         out = out.coalesce(1)
     writer = out.write.mode(mode).option("header", "true").option("escape", '"')
+    # Cells keep their leading and trailing spaces.
+    writer = writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
     writer.csv(path)
@@ -62,11 +63,3 @@ def files_sink(files: DataFrame, root: str) -> str:
     """Write each row's ``body`` bytes to ``root/<file_path>``, in parallel on the executors."""
     files.select("file_path", "body").foreachPartition(_write_partition(root))
     return root
-
-
-def lines_body(lines, line_end: str = "\n"):
-    """Join an array of lines into file bytes, each line ended by ``line_end``."""
-    return F.encode(
-        F.when(F.size(lines) > 0, F.concat(F.array_join(lines, line_end), F.lit(line_end))).otherwise(F.lit("")),
-        "UTF-8",
-    )

@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 
 from .files import decoded, spread
 
-# A record: quoted fields or runs of unquoted characters, then one line end;
-# or a non-empty last record without a line end. Possessive quantifiers keep
-# the Java regex engine from recursing per character on long fields.
-_FIELDS = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)'
-RECORD_PATTERN = _FIELDS + r"*+(?:\r\n|\n|\r)|" + _FIELDS + r"++$"
-LINE_END = r"(?:\r\n|\n|\r)$"
+# A quote opens a quoted field only at the start of a cell and closes it only at
+# its end; anywhere else it is text. Possessive quantifiers keep the Java regex
+# engine from recursing per character on long fields.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_CELL = r"(?:" + _QUOTED + r"(?=[,\r\n]|\z)|[^,\r\n]*+)"
+_CELLS = _CELL + r"(?:," + _CELL + r")*+"
+# A record: cells, then one line end; or a non-empty last record without a line end.
+RECORD_PATTERN = _CELLS + r"(?:\r\n|\n|\r)|(?!\z)" + _CELLS + r"\z"
+LINE_END = r"(?:\r\n|\n|\r)\z"
 # One field after a comma (a comma is put before the record, so every match
 # consumes at least one character): a quoted field, or anything up to the next comma.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+FIELD_PATTERN = r",(" + _QUOTED + r"(?=,|\z)|[^,]*)"
 
 
 def records(text: Column) -> Column:
@@ -101,12 +104,3 @@ def header_names(files: DataFrame, charset: str = "UTF-8") -> list[str]:
         .collect()
     )
     return list(first[0]["h"]) if first else []
-
-
-def to_csv_line(cols: list[Column]) -> Column:
-    """Format values as one CSV line, quoting cells with commas, quotes or line breaks."""
-    def cell(c: Column) -> Column:
-        s = c.cast("string")
-        needs = s.rlike(r'[",\r\n]')
-        return F.when(needs, F.concat(F.lit('"'), F.replace(s, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(s)
-    return F.concat_ws(",", *[F.coalesce(cell(c), F.lit("")) for c in cols])

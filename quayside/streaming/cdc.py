@@ -45,8 +45,9 @@ def route_topic(topic: Column) -> Column:
 
 
 def is_json_object(value: Column) -> Column:
-    """True when ``value`` is one complete JSON object."""
-    return F.json_object_keys(value).isNotNull()
+    """True when ``value`` is one complete JSON object, with nothing behind it."""
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(value).isNotNull() & alone, F.lit(False))
 
 
 def envelopes(records: DataFrame) -> DataFrame:
