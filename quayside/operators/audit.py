@@ -141,3 +141,16 @@ def verdict_summary(inventory: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.count_if(F.size("reasons") > 0).alias("to_stop"),
         *[F.count_if(F.array_contains("reasons", r)).alias(r) for r in REASONS],
     )
+
+
+def owners(tags: Column) -> Column:
+    """Distinct trimmed values of the ``owner`` tags, or one NULL without any."""
+    own = F.filter(tags, lambda t: F.coalesce(F.lower(strip_ws(t["key"])) == "owner", F.lit(False)))
+    values = F.array_distinct(F.filter(F.transform(own, lambda t: strip_ws(t["value"])), lambda v: F.coalesce(v != "", F.lit(False))))
+    return F.when(F.size(F.coalesce(values, F.array().cast("array<string>"))) > 0, values).otherwise(F.array(F.lit(None).cast("string")))
+
+
+def owner_verdicts(inventory: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Every active resource with its stop reasons, once under each of its owners (NULL: none)."""
+    named = active_resources(inventory).select("resource_id", F.explode(owners(F.col("tags"))).alias("owner"))
+    return verdicts(inventory, as_of).join(named, "resource_id").select("owner", "resource_id", "region", "kind", "reasons")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import audit
 from ..operators import metrics as me
@@ -54,6 +55,17 @@ def stop_verdict_summary(spark: SparkSession, tables_dir: str, out_dir: str | No
     return audit.verdict_summary(_inventory(spark, tables_dir), as_of)
 
 
+def resource_tag_owners(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Active resources and those to stop per owner; writes the ones to stop with their reasons under each owner."""
+    out = work_dir(spark, "resource_tag_owners", out_dir)
+    found = audit.owner_verdicts(_inventory(spark, tables_dir), as_of)
+    parquet_sink(found.filter(F.size("reasons") > 0), f"{out}/to_stop")
+    return found.groupBy("owner").agg(
+        F.count_distinct("resource_id").alias("active"),
+        F.count_distinct(F.when(F.size("reasons") > 0, F.col("resource_id"))).alias("to_stop"),
+    )
+
+
 def domain_metric_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Five-minute dashboard values per domain, account and metric."""
     prepare(spark)

@@ -119,3 +119,19 @@ def slice_counts(lines: DataFrame) -> DataFrame:
         F.count_distinct("host").alias("hosts"),
         F.sum(F.octet_length("line") + 1).cast("bigint").alias("bytes"),
     )
+
+
+def late_lines(lines: DataFrame) -> DataFrame:
+    """Per tag and UTC day: lines with a time, and how many were read over SLICE_WAIT_SECONDS after their minute.
+
+    Repeated rows are one line. Lines that do not start with a valid time have no minute and are left out.
+    """
+    written = F.regexp_extract("line", r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}),[0-9]{3}", 1)
+    timed = lines.distinct().withColumn("minute", F.date_trunc("minute", F.try_to_timestamp(written, F.lit("yyyy-MM-dd HH:mm:ss")))).filter(F.col("minute").isNotNull())
+    late = F.col("read_at") > F.col("minute") + F.expr(f"interval {60 + SLICE_WAIT_SECONDS} seconds")
+    return timed.groupBy("tag", F.to_date("minute").alias("day")).agg(
+        F.count("*").alias("lines"),
+        F.count_if(late).alias("late_lines"),
+        F.count_distinct(F.when(late, F.col("minute"))).alias("late_slices"),
+        F.coalesce(F.sum(F.when(late, F.octet_length("line") + 1)), F.lit(0)).cast("long").alias("late_bytes"),
+    )
