@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,12 +58,6 @@ def clean_names(names: list[str]) -> list[str]:
     return dedupe_names([clean_name(n, i + 1) for i, n in enumerate(names)])
 
 
-def catalog_name(name: str, position: int) -> str:
-    """Name a catalog crawler gives a header: lower case, text before any ``(``, non-word runs as ``_``."""
-    base = name.split("(", 1)[0].strip().lower()
-    base = re.sub(r"[^0-9a-z_]+", "_", base).strip("_")
-    return base or f"col_{position}"
-
-
 def catalog_names(names: list[str]) -> list[str]:
-    return dedupe_names([catalog_name(n, i + 1) for i, n in enumerate(names)])
+    """Header names in lower case, made unique; an empty one becomes ``col_<1-based position>``."""
+    return dedupe_names([n.strip().lower() or f"col_{i + 1}" for i, n in enumerate(names)])

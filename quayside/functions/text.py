@@ -14,3 +14,10 @@ def strip_ws(c: Column) -> Column:
 def norm_email(c: Column) -> Column:
     """Email compared trimmed and lower-cased."""
     return F.lower(strip_ws(c))
+
+
+def is_json_object(value: Column) -> Column:
+    """True when ``value`` is one complete JSON object, with nothing behind it."""
+    # The element put behind it is lost when the value closes the array itself.
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
+    return F.coalesce(F.json_object_keys(value).isNotNull() & alone, F.lit(False))

@@ -85,18 +85,15 @@ def numeric_text_order(c: Column, integer: bool) -> list[Column]:
     return [c.asc_nulls_first()]
 
 
-def catalog_table(full_files: DataFrame, view: str) -> tuple[DataFrame, list[str]]:
-    """Register the CSV files as a catalog view with lower-case crawler names and read it back by name."""
-    header = header_names(full_files)
-    names = catalog_names(header)
-    recs = csv_records(full_files)
-    recs.select(*[F.trim(by_position(F.col("fields"), i)).alias(n) for i, n in enumerate(names)]).createOrReplaceTempView(view)
-    return full_files.sparkSession.table(view), names
+def catalog_columns(full_files: DataFrame) -> DataFrame:
+    """All-text table over the CSV files, trimmed, its columns named by the header in lower case."""
+    names = catalog_names(header_names(full_files))
+    return csv_records(full_files).select(*[F.trim(by_position(F.col("fields"), i)).alias(n) for i, n in enumerate(names)])
 
 
 def strip_cast(df: DataFrame, keep_as_string: list[str]) -> DataFrame:
     """Every column except ``keep_as_string`` loses all spaces and becomes BIGINT."""
-    return df.select(*[(F.col(c) if c in keep_as_string else stripped_bigint(F.col(c))).alias(c) for c in df.columns])
+    return df.select(*[(df[f"`{c}`"] if c in keep_as_string else stripped_bigint(df[f"`{c}`"])).alias(c) for c in df.columns])
 
 
 def profile_spend_join(profile_files: DataFrame, spend_files: DataFrame, key: str = "customerid") -> DataFrame:

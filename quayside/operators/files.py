@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.text import is_json_object
 from ..sources.delimited import by_name, csv_records, fields, records
 from ..sources.files import decoded, folder_of, spread
 
@@ -76,19 +77,101 @@ def files_per_folder(listing: DataFrame) -> DataFrame:
 CONNECTION_FIELDS = ["conn_type", "description", "host", "login", "password", "schema", "port", "extra"]
 
 
-def keyed_json(files: DataFrame, fields: list[str]) -> DataFrame:
-    """One row per key of each file's top-level JSON object: ``file_path, key, dup, rec``.
+def keyed_json(files: DataFrame, fields: list[str]) -> tuple[DataFrame, DataFrame]:
+    """One row per key of each file's top-level JSON object: ``file_path, key, rec``, field values as text.
 
-    ``dup`` is true for files that name a key twice. Field values are parsed as text.
+    Files that are not one JSON object or name a key twice are rejected whole: their paths come second.
     """
     value_type = T.MapType(T.StringType(), T.StructType([T.StructField(f, T.StringType()) for f in fields]))
     text = decoded(F.col("body"))
     per_file = spread(files).select("file_path", text.alias("text"), F.json_object_keys(text).alias("keys"))
-    per_file = per_file.withColumn("dup", F.size("keys") != F.size(F.array_distinct("keys")))
-    parsed = per_file.filter(~F.col("dup")).select("file_path", F.explode(F.from_json("text", value_type)).alias("key", "rec"))
-    return parsed, per_file.filter(F.col("dup")).select("file_path")
+    good = is_json_object(F.col("text")) & (F.size("keys") == F.size(F.array_distinct("keys")))
+    parsed = per_file.filter(good).select("file_path", F.explode(F.from_json("text", value_type)).alias("key", "rec"))
+    return parsed, per_file.filter(~good).select("file_path")
+
+
+def connection_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Connection definitions per file, ``file_path, conn_id`` and the fields, and the paths of rejected files."""
+    entries, rejected = keyed_json(files, CONNECTION_FIELDS)
+    return entries.select("file_path", F.col("key").alias("conn_id"), *[
+        (F.col(f"rec.{f}").try_cast("bigint") if f == "port" else F.col(f"rec.{f}")).alias(f) for f in CONNECTION_FIELDS
+    ]), rejected
+
+
+def latest_connections(records: DataFrame) -> DataFrame:
+    """Each connection as the last file (by path) that holds it defines it."""
+    return records.groupBy("conn_id").agg(F.max_by(F.struct(*CONNECTION_FIELDS), "file_path").alias("r")).select("conn_id", "r.*")
+
+
+def import_report(files: DataFrame, records: DataFrame, table: DataFrame) -> DataFrame:
+    """What each file changes when all are imported in path order into ``table``.
+
+    Per file: ids ``inserted``, ``replaced`` (a field differs) and ``unchanged``, and
+    the ``total`` of ids afterwards. A file without records changes nothing.
+    """
+    history = Window.partitionBy("conn_id").orderBy(F.col("file_path").asc_nulls_first())
+    steps = records.unionByName(table.withColumn("file_path", F.lit(None).cast("string"))).select(
+        "file_path", "conn_id", F.struct(*CONNECTION_FIELDS).alias("rec")).select(
+        "file_path", "rec", F.lag("rec").over(history).alias("before"), F.row_number().over(history).alias("n"))
+    new, same = F.col("n") == 1, F.col("rec").eqNullSafe(F.col("before"))
+    counts = steps.filter(F.col("file_path").isNotNull()).groupBy("file_path").agg(
+        F.count_if(new).alias("inserted"), F.count_if(~new & ~same).alias("replaced"), F.count_if(~new & same).alias("unchanged"))
+    per_file = files.select("file_path").join(counts, "file_path", "left").fillna(0)
+    # The running total passes one row of counts per file, not the records.
+    so_far = F.sum("inserted").over(Window.orderBy("file_path"))
+    return per_file.select("file_path", "inserted", "replaced", "unchanged", (so_far + F.lit(table.count())).alias("total"))
+
+
+def orders_per_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Count and sum the orders of each customer key and add the customer's profile.
+
+    ``orders`` holds text cells and ``folder``; repeated rows count once. Keys that are
+    not whole numbers share one row. Prices that are no plain decimal add nothing,
+    and dates in another form are ignored.
+    """
+    key, price, day = F.col("o_custkey"), F.col("o_totalprice"), F.col("o_orderdate")
+    totals = orders.dropDuplicates().select(
+        F.when(key.rlike(r"^[+-]?[0-9]+\z"), key.try_cast("bigint")).alias("customerid"), "folder",
+        F.when(price.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), price.try_cast("double")).alias("price"),
+        F.when(day.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), F.try_to_timestamp(day, F.lit("yyyy-MM-dd HH:mm:ss"))).alias("at"),
+    ).groupBy("customerid").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("folder") == "O").alias("open_orders"),
+        F.coalesce(F.sum("price"), F.lit(0.0)).alias("total_price"), F.max("at").alias("last_order"))
+    profiles = customers.toDF(*[c.lower() for c in customers.columns])
+    return totals.join(profiles, "customerid", "left").select(
+        "customerid", "gender", "age", "annual_income", "spending_score", "orders", "open_orders", "total_price", "last_order")
 
 
 def keyed_upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Rows of ``target`` whose key is not in ``updates``, plus every update row."""
     return target.join(updates.select(key), key, "left_anti").unionByName(updates)
+
+
+def _json_text(value: Column, path: str) -> Column:
+    """The string at ``path`` of a JSON value; NULL when it is absent or of another type."""
+    found = F.try_variant_get(F.try_parse_json(value), path, "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", F.get_json_object(value, path))
+
+
+def bulk_pairs(files: DataFrame) -> DataFrame:
+    """The action and document lines of bulk files, paired in order: one row per pair.
+
+    Returns ``collection``, ``doc_id``, ``file_path``, ``line_no`` and ``document``
+    (the document's line, unchanged) and ``loaded``, which is false when the
+    action does not name a collection and an id as text or the document is not
+    one whole JSON object. Lines end at LF; blank ones are skipped.
+    """
+    lines = F.transform(F.split(decoded(F.col("body")), "\n", -1), lambda line, i: F.struct(
+        (i + 1).cast("bigint").alias("line_no"), F.regexp_replace(line, r"\r\z", "").alias("line")))
+    filled = spread(files).select("file_path", F.filter(lines, lambda s: s["line"].rlike(r"\S")).alias("lines"))
+    halves = filled.select(
+        "file_path",
+        F.filter("lines", lambda s, i: i % 2 == 0).alias("action"),
+        F.filter("lines", lambda s, i: i % 2 == 1).alias("document"))
+    pairs = halves.select("file_path", F.explode(F.arrays_zip("action", "document")).alias("pair")).select(
+        "file_path", F.col("pair.action.line").alias("action"), "pair.document.line_no", F.col("pair.document.line").alias("document"))
+    named = pairs.select(
+        F.when(is_json_object(F.col("action")), _json_text(F.col("action"), "$.index._index")).alias("collection"),
+        F.when(is_json_object(F.col("action")), _json_text(F.col("action"), "$.index._id")).alias("doc_id"),
+        "file_path", "line_no", "document")
+    return named.withColumn("loaded", F.col("collection").isNotNull() & F.col("doc_id").isNotNull() & is_json_object(F.col("document")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The statistic each dashboard metric is reduced with over a period.
@@ -53,3 +53,24 @@ def metric_rollup(samples: DataFrame, period: str = "5 minutes") -> DataFrame:
     periodic = with_period(samples, period).repartition(*KEYS)
     unique = periodic.dropDuplicates(["ts", "value", *KEYS])
     return reduce_periods(unique)
+
+
+# Metrics that are above zero while a domain is in trouble.
+ALARMS = ["ClusterStatus.red", "ClusterIndexWritesBlocked", "AutomatedSnapshotFailure"]
+
+
+def incidents(periods: DataFrame) -> DataFrame:
+    """Longest runs of failing periods per series, from dashboard values of the alarm metrics.
+
+    A period fails when its value is not 0. Periods without a value neither end
+    nor lengthen a run. Each healthy period opens a group with the failing
+    ones behind it, so the next group's healthy period is the recovery.
+    """
+    known = periods.filter(F.col("metric").isin(ALARMS) & F.col("value").isNotNull())
+    healthy = F.when(F.col("value") == 0, F.col("period_start"))
+    failing = F.when(F.col("value") != 0, F.col("period_start"))
+    grouped = known.withColumn("run", F.count(healthy).over(Window.partitionBy(*SERIES).orderBy("period_start")))
+    runs = grouped.groupBy(*SERIES, "run").agg(
+        F.min(healthy).alias("healthy"), F.min(failing).alias("started"), F.count(failing).alias("periods"))
+    return runs.withColumn("recovered", F.lead("healthy").over(Window.partitionBy(*SERIES).orderBy("run"))).filter(
+        F.col("periods") > 0).select("namespace", "domain", "account", "metric", "started", "recovered", "periods")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,7 +131,11 @@ def restore(spark: SparkSession, repo: str, name: str, tables: list[str]) -> tup
 
 def archive_aged_days(spark: SparkSession, log: DataFrame, day_col: str, as_of: dt.datetime, min_age: dt.timedelta,
                       archive: str) -> DataFrame:
-    """Copy each day at least ``min_age`` old and not yet archived; record it in the manifest. Deletes nothing."""
+    """Copy each day at least ``min_age`` old and not yet archived; record it in the manifest. Deletes nothing.
+
+    Returns the days archived by this call. A day copied by a run that stopped before
+    the manifest was written is copied again in place, not twice.
+    """
     manifest_path = f"{archive}/_manifest"
     cutoff = (as_of - min_age).date() if isinstance(as_of, dt.datetime) else as_of - min_age
     aged = log.filter(F.col(day_col) <= F.lit(cutoff))
@@ -141,11 +146,13 @@ def archive_aged_days(spark: SparkSession, log: DataFrame, day_col: str, as_of:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
     aged = aged.cache()
-    aged.hint("rebalance", day_col).write.mode("append").partitionBy(day_col).parquet(f"{archive}/data")
+    aged.hint("rebalance", day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(day_col).parquet(f"{archive}/data")
     archived = aged.groupBy(F.col(day_col).alias("day")).agg(F.count(F.lit(1)).alias("docs"))
-    archived.write.mode("append").parquet(manifest_path)
+    recorded = f"{manifest_path}/run={uuid.uuid4().hex}"
+    archived.write.parquet(recorded)
     aged.unpersist()
-    return spark.read.parquet(manifest_path)
+    return spark.read.parquet(recorded)
 
 
 # --- copies ----------------------------------------------------------------

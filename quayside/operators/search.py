@@ -12,7 +12,6 @@ runs before and after the shuffle.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -211,5 +210,38 @@ def term_doc_count(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.count_distinct("doc_id").alias("docs"))
 
 
-def idf(n: int, df_: int) -> float:
-    return math.log(1 + (n - df_ + 0.5) / (df_ + 0.5))
+def hits_per_query(queries: DataFrame, docs: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Per distinct query text with a hit: ``hits``, the documents holding any of its terms, and ``top``, the id ranked first."""
+    postings, lengths = build_postings(docs, "name", analyzer)
+    n, avgdl, rows = corpus_stats(lengths)
+    scored = score(query_terms(queries.select("query").distinct(), analyzer), postings, n, avgdl, postings_rows=rows)
+    return scored.groupBy("query").agg(
+        F.count(F.lit(1)).alias("hits"), F.min_by("doc_id", F.struct(-F.round("score", 6), F.col("doc_id"))).alias("top"))
+
+
+def synonym_impact(requests: DataFrame, docs: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Hits and top product of each search text with the synonym rules and without any; dictionary words stay."""
+    texts = search_requests(requests).filter(F.col("search_word") != "").groupBy(F.col("search_word").alias("query")).agg(
+        F.count(F.lit(1)).alias("searches"))
+    ruled = hits_per_query(texts, docs, analyzer).select("query", F.col("hits").alias("hits_with"), F.col("top").alias("top_with"))
+    plain = hits_per_query(texts, docs, Analyzer(words=analyzer.words)).select(
+        "query", F.col("hits").alias("hits_without"), F.col("top").alias("top_without"))
+    return texts.join(ruled, "query", "left").join(plain, "query", "left").fillna(0, ["hits_with", "hits_without"]).select(
+        "query", "searches", "hits_with", "hits_without", "top_with", "top_without",
+        (~F.col("top_with").eqNullSafe(F.col("top_without"))).alias("changed"))
+
+
+def click_through(log: DataFrame, requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per search word, the share of logged searches whose product a later rank-list answer shows the same user.
+
+    Answers list names, so a product is shown when the log has it under a listed
+    name. Only the last time that a user was shown a product matters.
+    """
+    asked = requests.dropDuplicates(["request_id"]).select("request_id", "ts")
+    listed = answers.join(asked, "request_id").groupBy("user_name", "name").agg(F.max("ts").alias("last"))
+    products = log.filter(F.col("name").isNotNull() & F.col("prd_no").isNotNull()).select("name", "prd_no").distinct()
+    shown = listed.join(products, "name").groupBy("user_name", "prd_no").agg(F.max("last").alias("last"))
+    searches = log.filter(F.col("search_word") != "").join(shown, ["user_name", "prd_no"], "left")
+    return searches.groupBy("search_word").agg(
+        F.count(F.lit(1)).alias("searches"), F.count_if(F.col("ts") < F.col("last")).alias("shown")).withColumn(
+        "share", F.col("shown") / F.col("searches"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ..functions.cleaning import stripped_bigint, trimmed
 from ..operators import customers as cu
 from ..operators import files as fo
-from ..session import prepare, read_table, work_dir
-from ..sinks import csv_sink, files_sink, parquet_sink
+from ..operators.segments import segments
+from ..session import path_exists, prepare, read_table, work_dir
+from ..sinks import catalog_sink, csv_sink, files_sink, named_csv_sink, parquet_sink
 from ..sources.delimited import by_name, csv_records
 from ..sources.files import under
 
@@ -124,9 +125,10 @@ def kv_load_from_csv(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def catalog_sort_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Register the full customer files as a catalog table, strip spaces, cast, export sorted by score."""
     out = work_dir(spark, "catalog_sort_export", out_dir)
-    table, names = cu.catalog_table(under(landing(spark, tables_dir), FULL), "mall_customers")
+    columns = cu.catalog_columns(under(landing(spark, tables_dir), FULL))
+    table = catalog_sink(columns, "mall_customers", f"{out}/mall_customers")
     typed = cu.strip_cast(table, keep_as_string=["gender"]).persist()
-    csv_sink(typed.orderBy(F.col("spending_score").asc_nulls_first()), f"{out}/export", single_file=True)
+    csv_sink(typed.orderBy(typed[f"`{typed.columns[4]}`"].asc_nulls_first()), f"{out}/export", single_file=True)
     return typed.toDF("customerid", "gender", "age", "annual_income", "spending_score", "note_1")
 
 
@@ -143,19 +145,58 @@ def merge_csv_folders(spark: SparkSession, tables_dir: str, out_dir: str | None
     return rows
 
 
-def connections_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply exported connection files in path order to an empty table: replace known ids, insert new ones."""
-    out = work_dir(spark, "connections_upsert", out_dir)
-    entries, rejected = fo.keyed_json(under(landing(spark, tables_dir), "config/"), fo.CONNECTION_FIELDS)
-    latest = entries.groupBy(F.col("key").alias("conn_id")).agg(F.max_by("rec", "file_path").alias("rec"))
-    updates = latest.select("conn_id", *[
-        (F.col(f"rec.{f}").try_cast("bigint") if f == "port" else F.col(f"rec.{f}")).alias(f) for f in fo.CONNECTION_FIELDS
-    ])
-    empty = spark.createDataFrame([], updates.schema)
-    table = fo.keyed_upsert(empty, updates, "conn_id")
-    parquet_sink(table, f"{out}/connections")
+def _connection_table(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
+    """The newest version of the connection table that earlier imports left, and its number (0: none yet)."""
+    if not path_exists(spark, path):
+        return None, 0
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("version")).first()[0] or 0
+    return versions.filter(F.col("version") == newest).drop("version"), newest
+
+
+def _import_connections(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Import the connection files into the table under ``out`` as its next version; returns the table and the report."""
+    files = under(landing(spark, tables_dir), "config/")
+    records, rejected = fo.connection_records(files)
+    updates = fo.latest_connections(records)
+    table, version = _connection_table(spark, f"{out}/connections")
+    if table is None:
+        table = spark.createDataFrame([], updates.schema)
     rejected.write.mode("overwrite").parquet(f"{out}/rejected_files")
-    return spark.read.parquet(f"{out}/connections")
+    report = f"{out}/reports/{version + 1}"
+    parquet_sink(fo.import_report(files, records, table), report)
+    parquet_sink(fo.keyed_upsert(table, updates, "conn_id"), f"{out}/connections/version={version + 1}")
+    return _connection_table(spark, f"{out}/connections")[0], spark.read.parquet(report)
+
+
+def connections_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply exported connection files in path order to the connection table: replace known ids, insert new ones."""
+    return _import_connections(spark, tables_dir, work_dir(spark, "connections_upsert", out_dir))[0]
+
+
+def connections_reimport(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import connection files into the table that earlier runs left and report what each file changed."""
+    return _import_connections(spark, tables_dir, work_dir(spark, "connections_reimport", out_dir))[1]
+
+
+def customer_order_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, table: str = "landed_orders") -> DataFrame:
+    """Each customer's profile with their orders; the merged orders stay in the catalog as ``table``."""
+    out = work_dir(spark, "customer_order_report", out_dir)
+    files = landing(spark, tables_dir)
+    rows, _ = fo.merge_csv_folders(under(files, "orders/"), ORDER_COLUMNS)
+    rows = rows.select(*[F.trim(c).alias(c) for c in ORDER_COLUMNS], "folder")
+    orders = catalog_sink(rows, table, f"{out}/orders", partition_by=["folder"])
+    parquet_sink(fo.orders_per_customer(orders, _kv_customers(files)), f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    named_csv_sink(report.orderBy("customerid"), f"{out}/customer_orders.csv")
+    return report
+
+
+def customer_segments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Five segments of customers with similar income and spending score, numbered from the lowest income."""
+    rows = customer_csv_to_parquet(spark, tables_dir, work_dir(spark, "customer_segments", out_dir))
+    rows = rows.select("CustomerID", "Annual_Income", "Spending_Score").dropna()
+    return segments(rows, ["Annual_Income", "Spending_Score"]).select("CustomerID", "Annual_Income", "Spending_Score", "segment")
 
 
 def drop_matching_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None, pattern: str = "test") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import migrate as mg
 from ..operators import search as se
+from ..operators.files import bulk_pairs
 from ..session import prepare, read_table, work_dir
 from ..sinks import csv_sink, files_sink, parquet_sink
 from . import landing
@@ -121,7 +122,7 @@ def incremental_copy(spark: SparkSession, files: DataFrame, dst_root: str, out_d
 
 
 def migration_reconcile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compare the key-value store with the customers loaded from CSV; label keys and count per status."""
+    """Compare the key-value store with the customers loaded from CSV; label keys and count them per status and side."""
     out = work_dir(spark, "migration_reconcile", out_dir)
     files = landing.landing(spark, tables_dir)
     source = landing._kv_customers(files).select(
@@ -131,5 +132,23 @@ def migration_reconcile(spark: SparkSession, tables_dir: str, out_dir: str | Non
     labels = mg.reconcile(source, target, "customerid", ["gender", "age", "annual_income", "spending_score"])
     parquet_sink(labels, f"{out}/labels")
     labels = spark.read.parquet(f"{out}/labels")
-    labels.groupBy("status").agg(F.count(F.lit(1)).alias("keys")).write.mode("overwrite").parquet(f"{out}/counts")
+    labels.groupBy("status").agg(
+        F.count(F.lit(1)).alias("keys"), F.count_if(F.col("status") != "extra").alias("in_source"),
+        F.count_if(F.col("status") != "missing").alias("in_target")).write.mode("overwrite").parquet(f"{out}/counts")
     return labels
+
+
+def bulk_collections_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load bulk files into their collections, the latest document per id; count loaded and rejected pairs per file."""
+    out = work_dir(spark, "bulk_collections_load", out_dir)
+    prepare(spark)
+    pairs = bulk_pairs(read_table(spark, tables_dir, "bulk_files")).persist()
+    pairs.groupBy("file_path").agg(F.count_if("loaded").alias("loaded"), F.count_if(~F.col("loaded")).alias("rejected")) \
+        .write.mode("overwrite").parquet(f"{out}/report")
+    latest = pairs.filter("loaded").groupBy("collection", "doc_id").agg(
+        F.max_by(F.struct("file_path", "line_no", "document"), F.struct("file_path", "line_no")).alias("d")).select("collection", "doc_id", "d.*")
+    # Each collection is a folder of its own; the column stays in the rows, so any name is kept as it is.
+    tables = latest.withColumn("table", F.col("collection"))
+    parquet_sink(tables, f"{out}/collections", partition_by=["table"])
+    pairs.unpersist()
+    return spark.read.schema(tables.schema).parquet(f"{out}/collections").drop("table")

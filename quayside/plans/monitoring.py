@@ -70,3 +70,8 @@ def domain_metric_rollup(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Five-minute dashboard values per domain, account and metric."""
     prepare(spark)
     return me.metric_rollup(read_table(spark, tables_dir, "domain_metrics"))
+
+
+def domain_incidents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """When each search domain was red, blocked writes or failed snapshots, and when it recovered."""
+    return me.incidents(domain_metric_rollup(spark, tables_dir))

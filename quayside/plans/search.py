@@ -117,6 +117,21 @@ def search_misses(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return se.misses(build_search_log(spark, tables_dir))
 
 
+def synonym_impact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What the synonym rules do to each search text: hits gained or lost and a changed top product."""
+    docs, analyzer = _products(spark, tables_dir)
+    return se.synonym_impact(read_table(spark, tables_dir, "search_requests"), docs, analyzer)
+
+
+def search_click_through(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per search word, how many searches found a product that a later rank-list answer showed the same user."""
+    out = work_dir(spark, "search_click_through", out_dir)
+    append_search_log(build_search_log(spark, tables_dir), f"{out}/search_log")
+    log = spark.read.parquet(f"{out}/search_log").drop("day")
+    requests = read_table(spark, tables_dir, "search_requests")
+    return se.click_through(log, requests, se.rank_list(requests, log, 3, 10))
+
+
 def search_api_responses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every request by action: ranked hits, suggestions or a user's recent top items."""
     out = work_dir(spark, "search_api_responses", out_dir)

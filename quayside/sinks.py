@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -41,6 +43,37 @@ def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite", partition_by
     return path
 
 
+def catalog_sink(df: DataFrame, table: str, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as Parquet under ``path`` and name it ``table`` in the catalog, where later sessions find it.
+
+    A name that already stands for data at another path moves to the new data; the
+    old files stay. A table whose files the catalog itself owns is never replaced.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a table or view with data of its own")
+        spark.sql(f"DROP TABLE {table}")
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite").option("path", path)
+    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(table)
+    return spark.table(table)
+
+
+def named_csv_sink(df: DataFrame, path: str) -> str:
+    """Write one header CSV file named ``path``; fails when there is such a file already."""
+    spark = df.sparkSession
+    staged = f"{path}.{uuid.uuid4().hex}"
+    csv_sink(df, staged, mode="error", single_file=True)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder, target = hadoop.Path(staged), hadoop.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    part = fs.globStatus(hadoop.Path(folder, "part-*"))[0].getPath()
+    if fs.exists(target) or not fs.rename(part, target):
+        raise FileExistsError(path)
+    fs.delete(folder, True)
+    return path
+
+
 def _write_partition(root: str):
     def run(rows):
         import pyarrow.fs as pafs

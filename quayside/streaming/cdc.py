@@ -7,11 +7,12 @@ with ``op`` one of ``c`` (create), ``u`` (update), ``d`` (delete) and ``r``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .keyed_store import DELETED, KeyedStore
+from ..functions.text import is_json_object
+from .keyed_store import DELETED
 
 ROW = T.StructType([
     T.StructField("id", T.LongType()),
@@ -44,12 +45,6 @@ def route_topic(topic: Column) -> Column:
     return F.regexp_replace(topic, r"^[^.]+\.[^.]+\.([^.]+)$", "$1")
 
 
-def is_json_object(value: Column) -> Column:
-    """True when ``value`` is one complete JSON object, with nothing behind it."""
-    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(value).isNotNull() & alone, F.lit(False))
-
-
 def envelopes(records: DataFrame) -> DataFrame:
     """Parse change envelopes; NULL (tombstone) and malformed values are left out."""
     ok = records.filter(F.col("value").isNotNull() & is_json_object(F.col("value")))
@@ -96,15 +91,22 @@ def malformed_count(records: DataFrame) -> DataFrame:
     return bad.groupBy("topic").agg(F.count(F.lit(1)).alias("malformed"))
 
 
-def upsert_batch(store: KeyedStore):
-    """``foreachBatch`` function applying each batch's changes to ``store``, keyed by the batch id."""
-    def run(batch: DataFrame, epoch: int) -> None:
-        store.apply(batch, epoch)
-    return run
-
+def row_versions(records: DataFrame, table: str = "todo", database: str = "test") -> DataFrame:
+    """Every version a row of one routed table had, valid until the row's next change.
 
-def latest_rows(changes: DataFrame) -> DataFrame:
-    """Batch form of the upsert: per id the change with the greatest seq; deleted ids removed."""
-    payload = [c for c in changes.columns if c != "id"]
-    latest = changes.groupBy("id").agg(F.max_by(F.struct(*payload), F.struct("seq", DELETED)).alias("r")).select("id", "r.*")
-    return latest.filter(~F.col(DELETED)).select(*TARGET_COLUMNS)
+    The changes of a row are ordered by ``seq``; changes equal in id and ``seq``
+    are one. A delete ends the version before it and makes none.
+    """
+    env = envelopes(records.filter(route_topic(F.col("topic")) == table))
+    env = env.filter((F.col("env.source.db") == database) & F.col("env.op").isin("c", "u", "r", "d"))
+    deleted = F.col("env.op") == "d"
+    changes = env.select(
+        F.when(deleted, F.col("env.before.id")).otherwise(F.col("env.after.id")).alias("id"),
+        "env.seq", "env.op", "env.after.title", "env.after.status", "env.after.user_name",
+        F.timestamp_millis("env.source.ts_ms").alias("valid_from"),
+    ).filter(F.col("id").isNotNull()).dropDuplicates(["id", "seq"])
+    history = Window.partitionBy("id").orderBy("seq")
+    return changes.select(
+        "id", F.count(F.when(F.col("op") != "d", 1)).over(history).alias("version"), "op", "title", "status", "user_name",
+        "valid_from", F.lead("valid_from").over(history).alias("valid_to"),
+    ).filter(F.col("op") != "d")

@@ -13,6 +13,7 @@ import duckdb
 TABLES = [
     "landing_files", "log_lines", "topic_messages", "todo_rows", "product_docs", "movies", "search_requests",
     "analyzer_rules", "cloud_inventory", "domain_metrics", "team_members", "report_submissions",
+    "accounts", "bulk_files",
 ]
 
 
