@@ -84,6 +84,6 @@ def test_archive_aged_days_runs_once(spark, scratch):
     assert days and max(days).isoformat() <= "2026-03-29"
     log = spark.read.parquet(f"{scratch}/search_log")
     again = mg.archive_aged_days(spark, log, "day", dt.datetime(2026, 3, 30), dt.timedelta(days=1), f"{scratch}/archive")
-    assert again.count() == len(days)
+    assert again.count() == 0
     archived = spark.read.parquet(f"{scratch}/archive/data")
     assert archived.count() == log.filter(F.col("day") <= "2026-03-29").count()
