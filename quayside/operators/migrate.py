@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import shared_uri
+
 
 # --- documents ------------------------------------------------------------
 
@@ -159,13 +161,13 @@ def archive_aged_days(spark: SparkSession, log: DataFrame, day_col: str, as_of:
 
 def destination_sizes(files: DataFrame, dst_root: str) -> DataFrame:
     """Each source path with the size of the same path under ``dst_root`` (NULL when absent), stat'ed on executors."""
-    root = dst_root.rstrip("/")
+    root = shared_uri(files.sparkSession, dst_root.rstrip("/"))
 
     def stat(batches):
         import pandas as pd
         import pyarrow.fs as pafs
 
-        fs, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+        fs, base = pafs.FileSystem.from_uri(root)
         for pdf in batches:
             infos = fs.get_file_info([f"{base}/{p}" for p in pdf["file_path"]])
             sizes = [i.size if i.type == pafs.FileType.File else None for i in infos]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.analysis import Analyzer, load_analyzer, plain_tokens
@@ -63,9 +63,16 @@ def autocomplete_suggest(spark: SparkSession, tables_dir: str, out_dir: str | No
     return se.rank_products(queries, docs, analyzer, SUGGEST_K).select("query", "rank", "doc_id", "name")
 
 
-def build_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_search_log(spark: SparkSession, tables_dir: str, wanted: Column | None = None) -> DataFrame:
+    """The search log of all requests, or of the ``wanted`` ones: only their texts are ranked."""
     docs, analyzer = _products(spark, tables_dir)
-    return se.search_log(read_table(spark, tables_dir, "search_requests"), docs, analyzer)
+    requests = read_table(spark, tables_dir, "search_requests")
+    return se.search_log(requests if wanted is None else requests.filter(wanted), docs, analyzer)
+
+
+def _before(as_of: dt.datetime, hours: int) -> Column:
+    """Requests of the last ``hours`` before ``as_of``."""
+    return (F.col("ts") >= F.lit(as_of - dt.timedelta(hours=hours))) & (F.col("ts") < F.lit(as_of))
 
 
 def append_search_log(log: DataFrame, path: str) -> str:
@@ -86,14 +93,12 @@ def search_log_append(spark: SparkSession, tables_dir: str, out_dir: str | None
 def term_time_filter(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                      user: str = "guest01", as_of: dt.datetime = AS_OF, lookback_hours: int = 24) -> DataFrame:
     """Search-log rows of one user in ``[as_of - lookback, as_of)``."""
-    log = build_search_log(spark, tables_dir)
-    start = as_of - dt.timedelta(hours=lookback_hours)
-    return log.filter((F.col("user_name") == user) & (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(as_of)))
+    return build_search_log(spark, tables_dir, _before(as_of, lookback_hours) & (se.search_user(F.col("q")) == user))
 
 
 def user_recent_top_items(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per user, the ten product names found most often in the last three hours."""
-    return se.recent_top_items(build_search_log(spark, tables_dir), as_of, 3, 10)
+    return se.recent_top_items(build_search_log(spark, tables_dir, _before(as_of, 3)), as_of, 3, 10)
 
 
 def rank_list_responses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -73,3 +73,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether Spark's own file system has something at ``path``."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of Spark's own file system, for writers outside Spark that would take it as local."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(target).toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri

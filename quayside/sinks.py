@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from .session import shared_uri
+
 
 def csv_sink(
     df: DataFrame,
@@ -78,7 +80,7 @@ def _write_partition(root: str):
     def run(rows):
         import pyarrow.fs as pafs
 
-        fs, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+        fs, base = pafs.FileSystem.from_uri(root)
         made = set()
         for row in rows:
             target = f"{base.rstrip('/')}/{row['file_path']}"
@@ -94,5 +96,5 @@ def _write_partition(root: str):
 
 def files_sink(files: DataFrame, root: str) -> str:
     """Write each row's ``body`` bytes to ``root/<file_path>``, in parallel on the executors."""
-    files.select("file_path", "body").foreachPartition(_write_partition(root))
+    files.select("file_path", "body").foreachPartition(_write_partition(shared_uri(files.sparkSession, root)))
     return root

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists, shared_uri
+
 LINE_COLUMNS = ["host", "tag", "path", "byte_offset", "read_at", "line"]
 SLICE_WAIT_SECONDS = 10
 # Lines per file of one slice in one batch; a larger slice is split over
@@ -29,14 +31,14 @@ def slice_name(tag, start):
     return F.concat(tag, F.lit("."), F.date_format(start, "yyyyMMddHHmm"))
 
 
-LEDGER_SCHEMA = "line_key string, tag string, slice_start timestamp, host string, slice string, part long, dt string"
+LEDGER_SCHEMA = "line_key string, tag string, slice_start timestamp, host string, slice string, part long, message string, dt string"
 
 
 def _slice_writer(root: str, index: int):
     def run(rows):
         import pyarrow.fs as pafs
 
-        fs, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+        fs, base = pafs.FileSystem.from_uri(root)
         made, current, out = set(), None, None
         try:
             for row in rows:
@@ -89,12 +91,19 @@ def write_slices(spark: SparkSession, batch: DataFrame, root: str, index: int) -
      .select("dt", "slice", F.pmod(F.xxhash64("line_key"), F.col("files")).alias("sub"),
              F.to_json(F.struct("message")).alias("json"))
      .repartition("dt", "slice", "sub").sortWithinPartitions("dt", "slice", "sub")
-     .foreachPartition(_slice_writer(root, index)))
-    rows.select("line_key", "tag", "slice_start", "host", "slice", "part", "dt").hint("rebalance", "dt").write.mode("append") \
+     .foreachPartition(_slice_writer(shared_uri(spark, root), index)))
+    rows.select("line_key", "tag", "slice_start", "host", "slice", "part", "message", "dt").hint("rebalance", "dt").write.mode("append") \
         .partitionBy("dt").parquet(f"{root}/ledger")
     rows.unpersist()
 
 
+def stored_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line stored so far with its tag, slice and host, which the slice files do not hold."""
+    known = path_exists(spark, f"{root}/ledger")
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger") if known else spark.createDataFrame([], LEDGER_SCHEMA)
+    return ledger.select("tag", "dt", "slice_start", "host", "message")
+
+
 def read_slice_files(spark: SparkSession, root: str) -> DataFrame:
     """The slice files as written: ``message`` with ``dt``, ``slice`` and ``part`` (the batch) from their names."""
     raw = spark.read.schema("message string").json(f"{root}/logs/*/*.json").withColumn("f", F.input_file_name())
