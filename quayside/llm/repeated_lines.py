@@ -1,68 +1,63 @@
 """Remove blocks of lines that an earlier document, or an earlier place of the same one, already has.
 
-A rolling hash over neighbouring line hashes decides after which lines a text is
-cut. The cuts depend on the lines alone, so a shared passage is cut the same way
-wherever it stands. Chunks of two lines or more are compared byte by byte.
+Every run of two neighbouring lines is looked up by a 128-bit BLAKE2 digest of
+its bytes, so a shared passage is found wherever it stands and whatever
+surrounds it: its runs overlap, and together they cover all of its lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import covered, lines, slices, window_hashes
+from quayside.llm.arrays import covered, lines, slices, window_starts
 from quayside.llm.tables import texts
 
-#: One in so many pairs of lines ends a chunk.
-CUT_ONE_IN = 3
 LEAST_LINES = 2
+#: Bytes of text whose digests a task gathers before it sends them on.
 BLOCK_BYTES = 16 << 20
+DIGEST_BYTES = 16
 NO_ID = -(2**63)
 
 
-def chunk_ends(hashes: np.ndarray, first: np.ndarray, cut_one_in: int = CUT_ONE_IN) -> np.ndarray:
-    """The positions, exclusive, at which chunks of lines end, of all texts in a row."""
-    ends = np.zeros(len(hashes) + 1, bool)
-    ends[first] = True
-    ends[2:] |= window_hashes(hashes, 2) % np.uint64(cut_one_in) == 0
-    return np.flatnonzero(ends[1:]) + 1
+def _digests(size: int):
+    """Runs of ``size`` lines by digest, once a block; without ``check``, those that the block has earlier."""
 
-
-def _chunks(least: int):
-    """Chunks with their text, once a block of texts; without text, those that the block has earlier."""
-
-    def send(rows: list[tuple[bytes, int, int, int]]) -> pa.RecordBatch:
-        firsts: dict[bytes, tuple[int, int]] = {}
-        for body, doc, start, _ in rows:
-            firsts[body] = min(firsts.get(body, (doc, start)), (doc, start))
-        bodies = [body if firsts[body] == (doc, start) else None for body, doc, start, _ in rows]
-        columns = list(zip(*rows))
-        return pa.record_batch([pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.int32()), pa.array(bodies, pa.binary())], ["doc", "start", "end", "body"])
+    def send(digests: list[bytes], doc: np.ndarray, start: np.ndarray) -> Iterator[pa.RecordBatch]:
+        key, check = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+        order = np.lexsort((start, doc, check, key))
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(key[order]) != 0) | (np.diff(check[order]) != 0)
+        first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        again = (doc[order] != doc[first]) | (start[order] != start[first])
+        own, order, first = np.sort(order[new]), order[again], first[again]
+        yield pa.record_batch([key[own], check[own], doc[own], start[own], start[own] + size], ["key", "check", "doc", "start", "end"])
+        # Lines that a run shares with its own first place stay there.
+        begin = np.where(doc[order] == doc[first], np.maximum(start[order], start[first] + size), start[order])
+        yield pa.record_batch([doc[order], pa.nulls(len(order), pa.int64()), doc[order], begin, start[order] + size], ["key", "check", "doc", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, held = [], 0
+        digests, docs, starts, held = [], [], [], 0
         for batch in batches:
             for part in slices(batch):
                 found = lines(part.column("text"))
-                ends = chunk_ends(found.hashes(), found.first)
-                starts = np.concatenate([[0], ends[:-1]])
-                long = ends - starts >= least
-                starts, ends = starts[long], ends[long]
-                rows = np.searchsorted(found.first, starts, side="right") - 1
-                ids, data = part.column("doc").to_numpy()[rows], found.data.tobytes()
-                for doc, a, b, base, low, high in zip(ids.tolist(), starts.tolist(), ends.tolist(), found.first[rows].tolist(), found.starts[starts].tolist(), found.ends[ends - 1].tolist()):
-                    if (body := data[low:high]).strip():
-                        kept.append((body, doc, a - base, b - base))
-                        held += high - low
+                at, data = window_starts(found.first, size), found.data.tobytes()
+                at = at[np.array([bool(data[a:b].strip()) for a, b in zip(found.starts[at].tolist(), found.ends[at + size - 1].tolist())], bool)]
+                digests.append(b"".join(blake2b(data[a:b], digest_size=DIGEST_BYTES).digest() for a, b in zip(found.starts[at].tolist(), found.ends[at + size - 1].tolist())))
+                rows = np.searchsorted(found.first, at, side="right") - 1
+                docs.append(part.column("doc").to_numpy()[rows])
+                starts.append((at - found.first[rows]).astype(np.int32))
+                held += len(data)
                 if held >= BLOCK_BYTES:
-                    yield send(kept)
-                    kept, held = [], 0
-        if kept:
-            yield send(kept)
+                    yield from send(digests, np.concatenate(docs), np.concatenate(starts))
+                    digests, docs, starts, held = [], [], [], 0
+        if digests:
+            yield from send(digests, np.concatenate(docs), np.concatenate(starts))
 
     return run
 
@@ -78,33 +73,36 @@ def _without(column: str):
                 left = np.flatnonzero(~covered(starts + owner, ends - starts, len(found)))
                 kept, data = np.searchsorted(left, found.first), found.data.tobytes()
                 pieces = [data[a:b] for a, b in zip(found.starts[left].tolist(), found.ends[left].tolist())]
-                text = [b"\n".join(pieces[a:b]).decode() if n else old.as_py() for a, b, n, old in zip(kept[:-1].tolist(), kept[1:].tolist(), counts.tolist(), part.column(column))]
+                joined = [b"\n".join(pieces[a:b]) for a, b in zip(kept[:-1].tolist(), kept[1:].tolist())]
+                text = [(new.decode() if new.strip() else "") if n else old.as_py() for new, n, old in zip(joined, counts.tolist(), part.column(column))]
                 place = part.schema.get_field_index(column)
                 yield part.set_column(place, column, pa.array(text, pa.string())).drop_columns(["_runs"])
 
     return run
 
 
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = LEAST_LINES) -> DataFrame:
-    """``doc`` and ``runs`` (start, end: line numbers from 0, end exclusive) of documents with chunks to remove.
+def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = LEAST_LINES) -> DataFrame:
+    """``doc`` and ``runs`` (start, end: line numbers from 0, end exclusive) of documents with lines to remove.
 
-    A chunk stays where it first occurs: in the row with the smallest id (none:
-    before all), then at the first line. Blank chunks and those under ``least`` lines stay.
+    A run of ``least`` lines stays where it first occurs: in the row with the
+    smallest id (none: before all), then at the first line. Blank runs stay.
     """
     rows = texts(docs, id_col, text_col).withColumn("doc", F.coalesce("doc", F.lit(NO_ID)))
-    found = rows.mapInArrow(_chunks(least), "doc long, start int, end int, body binary")
-    # Chunks without text are repeated within their own block already: they are dealt by document, not compared.
-    same = Window.partitionBy(F.when(F.col("body").isNull(), F.col("doc")).otherwise(F.xxhash64("body")), "body").orderBy("doc", "start")
-    here = F.struct("doc", "start")
-    later = found.withColumn("first", F.first(here).over(same)).where(F.col("body").isNull() | (F.col("first") != here))
-    return later.groupBy(F.nullif("doc", F.lit(NO_ID)).alias("doc")).agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    found = rows.mapInArrow(_digests(least), "key long, check long, doc long, start int, end int")
+    # Runs without check are repeated within their own block already: they are dealt by document, not compared.
+    same = Window.partitionBy("key", "check").orderBy("doc", "start")
+    first, here = F.col("first"), F.struct("doc", "start")
+    later = found.withColumn("first", F.first(here).over(same)).where(F.col("check").isNull() | (first != here))
+    begin = F.when(F.col("check").isNotNull() & (first["doc"] == F.col("doc")), F.greatest("start", first["start"] + least)).otherwise(F.col("start"))
+    return later.groupBy(F.nullif("doc", F.lit(NO_ID)).alias("doc")).agg(F.collect_set(F.struct(begin.alias("start"), "end")).alias("runs"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = LEAST_LINES) -> DataFrame:
-    """All rows and columns, with the text less its repeated chunks of lines; other texts stay as they are.
+    """All rows and columns, with the text less its repeated blocks of ``least`` lines or more; other texts stay as they are.
 
+    A text of which only blank lines would be left becomes empty.
     Repeated rows (equal id and text) are one document and keep equal texts.
     """
-    runs = repeated_chunks(docs, id_col, text_col, least).withColumnsRenamed({"doc": "_doc", "runs": "_runs"})
+    runs = repeated_runs(docs, id_col, text_col, least).withColumnsRenamed({"doc": "_doc", "runs": "_runs"})
     joined = docs.join(runs, docs[id_col].cast("long").eqNullSafe(runs["_doc"]), "left").drop("_doc")
     return joined.mapInArrow(_without(text_col), docs.schema)

@@ -59,9 +59,9 @@ def test_repeated_blocks_of_lines(spark, monkeypatch):
         assert set(got) == set(texts) and all(r["start"] == 2 * n and r["body"] == "clash" for n, r in got.items())
         whole = [n for n, t in rows if t and passage[-1] in t]
         assert got[whole[0]]["text"] == texts[whole[0]]
-        for n in whole[1:]:  # only the chunks at the rims of the passage may differ
+        for n in whole[1:]:
             left = got[n]["text"].split("\n")
-            assert sum(line in passage for line in left) <= 12
+            assert not any(line in passage for line in left)
             assert [line for line in texts[n].split("\n") if line not in passage] == [line for line in left if line not in passage]
         for n in (50, 51, 52, 53, 54, 55, 57):
             assert got[n]["text"] == texts[n]
@@ -73,3 +73,28 @@ def test_line_removal_with_equal_rows_and_no_rows(spark):
     got = sorted((r["doc_id"] or 0, len(r["text"].split("\n"))) for r in rl.remove_repeated_lines(docs).collect())
     assert got[0] == (0, 40) and got[1] == got[2] and got[1][1] < 20
     assert rl.remove_repeated_lines(docs.limit(0)).collect() == []
+
+
+def plain_lines(rows, size=2):
+    seen, out = {}, {}
+    for doc, text in sorted(rows):
+        lines, gone = text.split("\n"), set()
+        for i in range(len(lines) - size + 1):
+            first = seen.setdefault(tuple(lines[i : i + size]), (doc, i))
+            if first != (doc, i) and "".join(lines[i : i + size]).strip():
+                gone.update(range(max(i, first[1] + size) if first[0] == doc else i, i + size))
+        left = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+        out[doc] = left if left.strip() or not gone else ""
+    return out
+
+
+def test_short_blocks_of_lines_equal_plain_search(spark, monkeypatch):
+    rng = random.Random(8)
+    passages = [[f"passage {p} line {n}" for n in range(size)] for p, size in enumerate([2, 2, 3, 3, 4, 5, 7])]
+    rows = [(n, "\n".join([f"own {n}"] + rng.choice(passages) + [f"between {n}"] + rng.choice(passages) + rng.choice([[], ["", ""], ["again"] * 5]))) for n in range(80)]
+    want = plain_lines(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    for block in (rl.BLOCK_BYTES, 100):
+        monkeypatch.setattr(rl, "BLOCK_BYTES", block)
+        assert {r["doc_id"]: r["text"] for r in rl.remove_repeated_lines(docs).collect()} == want
+    assert sum("passage" in text for text in want.values()) <= len(passages)
