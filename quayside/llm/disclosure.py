@@ -25,9 +25,10 @@ BYTE_PARTS = r"^(0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(\.|$)){4}$"
 TERM = r"(?<![\p{L}\p{N}])\p{L}{4,}(?![\p{L}\p{N}])"
 #: Characters on either side of a value in which words count as near.
 NEAR = 40
-#: Share of a value's information that a word may give away, and documents that must show it.
+#: Share of a value's information that a word may give away.
 DISCLOSED = 0.7
-LEAST_DOCUMENTS = 3
+#: So many documents with the word, in which the value is as likely as anywhere, are added to those counted: a few documents prove little in a small corpus.
+SMOOTHING = 2
 
 
 def _valid(kind: str, match: Column) -> Column:
@@ -76,18 +77,21 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return rows.select("doc", "spans", F.flatten(F.transform("spans", lambda s: _near(F.col("text"), s))).alias("near"))
 
 
-def telling_words(found: DataFrame, docs: DataFrame, text_col: str = "text", disclosed: float = DISCLOSED, least: int = LEAST_DOCUMENTS) -> DataFrame:
+def telling_words(found: DataFrame, docs: DataFrame, text_col: str = "text", disclosed: float = DISCLOSED, smoothing: float = SMOOTHING) -> DataFrame:
     """Pairs ``value``, ``term`` whose ``share`` of disclosed information is over the threshold.
 
-    A word that occurs nowhere but near the value discloses all of it (share 1).
+    The more often a word occurs, and only near the value, the closer its share is to 1.
+    One document can be enough, if the word is rare in a large corpus.
     """
     near = found.select("doc", F.explode("near").alias("n")).select("doc", "n.value", "n.term").distinct()
-    pairs = near.groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= least)
+    pairs = near.groupBy("value", "term").agg(F.count("*").alias("both"))
     values = found.select("doc", F.explode("spans.value").alias("value")).select("doc", F.lower("value").alias("value")).distinct().groupBy("value").agg(F.count("*").alias("with_value"))
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit(TERM), F.lit(0)))).alias("term"))
     terms = words.groupBy("term").agg(F.count("*").alias("with_term"))
     total = F.lit(float(max(2, found.count())))
-    share = F.log(F.col("both") * total / (F.col("with_value") * F.col("with_term"))) / F.log(total / F.col("with_value"))
+    anywhere = F.col("with_value") / total
+    with_word = (F.col("both") + smoothing * anywhere) / (F.col("with_term") + smoothing)
+    share = F.log(with_word / anywhere) / -F.log(anywhere)
     return pairs.join(values, "value").join(terms, "term").where(F.col("with_value") < total).select("value", "term", share.alias("share")).where(F.col("share") >= disclosed)
 
 

@@ -37,3 +37,11 @@ def test_words_that_occur_with_one_person_only(spark):
     assert all("Zebulon" in t and not t & {"Write", "about", "boats", "today"} for t in terms.values())
     clean = docs.join(found.where("doc = 1"), F.col("doc_id") == F.col("doc")).select(di.sanitise(F.col("text"), F.col("spans"))).first()[0]
     assert "[email]" in clean and "zeb@" not in clean and "Zebulon" not in clean and "about boats at" in clean
+
+
+def test_a_rare_word_in_one_document_is_enough(spark):
+    rows = [(1, "Please ask Quillfeather at quill@example.org about boats."), (2, "Ask Ottoline, otto@example.org, about boats."), (3, "Now Ottoline has moved: otto@example.org.")]
+    rows += [(n, "Please ask someone about boats.") for n in range(10, 400)]
+    found = di.find_disclosures(spark.createDataFrame(rows, "doc_id long, text string")).where("doc < 4").collect()
+    terms = {r["doc"]: {rows[r["doc"] - 1][1][s["start"] : s["end"]] for s in r["spans"] if s["kind"] == "term"} for r in found}
+    assert terms[1] == {"Quillfeather"} and terms[2] == {"Ottoline"} and "Ottoline" in terms[3]
