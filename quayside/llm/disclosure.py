@@ -23,6 +23,8 @@ PATTERNS = {
 }
 BYTE_PARTS = r"^(0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(\.|$)){4}$"
 TERM = r"(?<![\p{L}\p{N}])\p{L}{4,}(?![\p{L}\p{N}])"
+#: What a text that begins within a word has of it.
+REST = r"^[\p{L}\p{N}]*+"
 #: Characters on either side of a value in which words count as near.
 NEAR = 40
 #: Share of a value's information that a word may give away.
@@ -43,7 +45,8 @@ def _valid(kind: str, match: Column) -> Column:
 
 def located(matches: Column, between: Column, kind: str, keep) -> Column:
     """Spans (kind, start, end, value) of the matches for which ``keep`` holds; ``between`` is the text split at them."""
-    sizes = F.transform(matches, lambda m, i: F.struct(F.length(F.get(between, i)).alias("gap"), F.length(m).alias("size"), m.alias("value"), keep(m).alias("keep")))
+    # The text behind the last match comes without one.
+    sizes = F.zip_with(matches, between, lambda m, gap: F.struct(F.length(gap).alias("gap"), F.length(m).alias("size"), m.alias("value"), (m.isNotNull() & keep(m)).alias("keep")))
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
 
     def add(state: Column, x: Column) -> Column:
@@ -54,27 +57,42 @@ def located(matches: Column, between: Column, kind: str, keep) -> Column:
     return F.aggregate(sizes, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
 
 
-def _near(text: Column, span: Column) -> Column:
-    """The words near a span, lower-cased, with their places."""
+def _terms(text: Column, keep) -> Column:
+    """Spans of the words for which ``keep`` holds."""
+    return located(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.split(text, TERM, -1), "term", keep)
 
-    def side(start: Column, end: Column) -> Column:
-        part = F.substring(text, start + 1, F.greatest(end - start, F.lit(0)))
-        found = located(F.regexp_extract_all(part, F.lit(TERM), F.lit(0)), F.split(part, TERM, -1), "term", lambda _: F.lit(True))
-        return F.transform(found, lambda t: F.struct(
-            F.lower(span["value"]).alias("value"), F.lower(t["value"]).alias("term"), (t["start"] + start).alias("start"), (t["end"] + start).alias("end")
-        ))
 
-    return F.concat(side(F.greatest(span["start"] - NEAR, F.lit(0)), span["start"]), side(span["end"], span["end"] + NEAR))
+def _apart(a: Column, b: Column) -> Column:
+    return (a["end"] <= b["start"]) | (a["start"] >= b["end"])
+
+
+def _near(text: Column, spans: Column) -> Column:
+    """``value`` and ``term`` for each word of which a part is near a span, both lower-cased."""
+
+    def around(s: Column) -> Column:
+        low, high = F.greatest(s["start"] - NEAR, F.lit(0)), s["end"] + NEAR
+        before = F.regexp_extract(F.reverse(F.substring(text, F.lit(1), low)), REST, 0)
+        after = F.regexp_extract(F.substring(text, high + 1, F.length(text)), REST, 0)
+        begin = low - F.length(before)
+        part = F.substring(text, begin + 1, high + F.length(after) - begin)
+        # Places within the part, which ends no word early.
+        return F.struct(s["value"].alias("value"), part.alias("part"), F.length(before).alias("low"), (s["start"] - low + F.length(before)).alias("start"), (s["end"] - low + F.length(before)).alias("end"))
+
+    def words(w: Column) -> Column:
+        found = F.filter(_terms(w["part"], lambda _: F.lit(True)), lambda t: (t["end"] > w["low"]) & (t["start"] < w["end"] + NEAR) & _apart(t, w))
+        return F.transform(found, lambda t: F.struct(F.lower(w["value"]).alias("value"), F.lower(t["value"]).alias("term")))
+
+    return F.flatten(F.transform(F.transform(spans, around), words))
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: ``doc``, ``spans`` of personal data by pattern, and ``near``, the words around them."""
+    """One row per input row: ``doc``, ``spans`` of personal data by pattern, ``near``, the words around them, and the ``text`` if it has any."""
     rows = texts(docs, id_col, text_col)
     rows = rows.select("doc", "text", *(F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(k) for k, p in PATTERNS.items()))
     rows = rows.select("*", *(F.when(F.size(k) > 0, F.split("text", p, -1)).alias(f"no_{k}") for k, p in PATTERNS.items()))
     spans = (F.when(F.size(k) > 0, located(F.col(k), F.col(f"no_{k}"), k, lambda m, k=k: _valid(k, m))).otherwise(F.array()) for k in PATTERNS)
     rows = rows.select("doc", "text", F.concat(*spans).alias("spans"))
-    return rows.select("doc", "spans", F.flatten(F.transform("spans", lambda s: _near(F.col("text"), s))).alias("near"))
+    return rows.select("doc", "spans", _near(F.col("text"), F.col("spans")).alias("near"), F.when(F.size("spans") > 0, F.col("text")).alias("text"))
 
 
 def telling_words(found: DataFrame, docs: DataFrame, text_col: str = "text", disclosed: float = DISCLOSED, smoothing: float = SMOOTHING) -> DataFrame:
@@ -98,14 +116,20 @@ def telling_words(found: DataFrame, docs: DataFrame, text_col: str = "text", dis
 def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc`` and ``spans`` (kind, start, end in code points): personal data, then kind ``term``.
 
-    A null or empty text has no spans. Repeated rows get equal spans.
+    A word that is telling for a value is reported wherever it stands in a text with
+    that value. A null or empty text has no spans. Repeated rows get equal spans.
     """
-    found = saved(personal_data(docs, id_col, text_col))
+    found = saved(personal_data(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()))
     telling = telling_words(found, docs, text_col).select("value", "term")
-    near = found.select("doc", F.explode("near").alias("n")).select("doc", "n.*")
-    terms = near.join(telling, ["value", "term"]).groupBy(F.col("doc").alias("owner")).agg(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end")).alias("terms"))
-    base = F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return found.join(terms, F.col("doc").eqNullSafe(F.col("owner")), "left").select("doc", F.concat(base, F.coalesce("terms", F.array())).alias("spans"))
+    own = found.where(F.size("spans") > 0)
+    values = own.select("row", F.explode(F.transform("spans", lambda s: F.lower(s["value"]))).alias("value"))
+    words = own.select("row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    # By word first: a telling word is rare, but a value can be in many texts and have many telling words.
+    given = words.join(telling, "term").join(values, ["row", "value"], "left_semi").groupBy(F.col("row").alias("owner")).agg(F.collect_set("term").alias("given"))
+    places = F.filter(_terms(F.col("text"), lambda m: F.array_contains("given", F.lower(m))), lambda t: F.forall("spans", lambda s: _apart(t, s)))
+    terms = F.when(F.col("given").isNotNull(), places).otherwise(F.array())
+    spans = F.transform(F.concat("spans", terms), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return found.join(given, F.col("row") == F.col("owner"), "left").select("doc", spans.alias("spans"))
 
 
 def sanitise(text: Column, spans: Column) -> Column:

@@ -45,3 +45,17 @@ def test_a_rare_word_in_one_document_is_enough(spark):
     found = di.find_disclosures(spark.createDataFrame(rows, "doc_id long, text string")).where("doc < 4").collect()
     terms = {r["doc"]: {rows[r["doc"] - 1][1][s["start"] : s["end"]] for s in r["spans"] if s["kind"] == "term"} for r in found}
     assert terms[1] == {"Quillfeather"} and terms[2] == {"Ottoline"} and "Ottoline" in terms[3]
+
+
+def test_telling_words_are_found_whole_and_anywhere_in_the_text(spark):
+    far = " and then someone went on about boats for a while," * 3
+    rows = [
+        (1, f"Quillfeather came.{far} mail quill@example.org, or QUILLFEATHER himself"),
+        (2, f"Here quill@example.org is all there is.{far} said Quillfeather"),
+        (3, "Ottolinesdottir " + "a " * 16 + "otto@example.org" + " b" * 18 + " Bartholomew"),
+        (4, "Quillfeather without an address"),
+    ]
+    rows += [(n, f"Here mail is all there is, or himself, said someone.{far}") for n in range(10, 600)]
+    found = di.find_disclosures(spark.createDataFrame(rows, "doc_id long, text string")).where("doc < 5").collect()
+    terms = {r["doc"]: sorted(rows[r["doc"] - 1][1][s["start"] : s["end"]] for s in r["spans"] if s["kind"] == "term") for r in found}
+    assert terms == {1: ["QUILLFEATHER", "Quillfeather"], 2: ["Quillfeather"], 3: ["Bartholomew", "Ottolinesdottir"], 4: []}
