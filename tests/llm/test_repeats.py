@@ -2,6 +2,7 @@
 
 import random
 
+import corpus_pipeline
 from quayside.llm import repeated_lines as rl
 from quayside.llm import repeated_windows as rw
 
@@ -98,3 +99,10 @@ def test_short_blocks_of_lines_equal_plain_search(spark, monkeypatch):
         monkeypatch.setattr(rl, "BLOCK_BYTES", block)
         assert {r["doc_id"]: r["text"] for r in rl.remove_repeated_lines(docs).collect()} == want
     assert sum("passage" in text for text in want.values()) <= len(passages)
+
+
+def test_no_fragment_of_a_copy_stays_in_the_corpus(spark):
+    originals = [(n, "\n".join(f"text {n} has line {k}" if k % 5 else "" for k in range(1, 3 + n))) for n in range(20)]
+    docs = spark.createDataFrame(originals + [(100 * c + n, text) for c in (1, 2) for n, text in originals], "doc_id long, text string")
+    left = corpus_pipeline.near_duplicates(spark, corpus_pipeline.repeated_lines(spark, docs, ""), "")
+    assert not [r for r in left.where("doc_id >= 100").collect() if r["text"]]
