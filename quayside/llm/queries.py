@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.byte_tokens import decode_tokens, encode_texts
 from quayside.llm.chat import format_conversations
 from quayside.llm.contamination import find_contamination
 from quayside.llm.disclosure import PATTERNS, find_disclosures
 from quayside.llm.near_texts import near_texts
 from quayside.llm.near_vectors import near_vectors
 from quayside.llm.packing import pack_documents
+from quayside.llm.phrases import collocations
 from quayside.llm.quality import CUTOFF, learn_quality, score_quality
 from quayside.llm.repeated_lines import remove_repeated_lines
 from quayside.llm.repeated_windows import remove_repeated_windows
@@ -20,13 +22,14 @@ from quayside.llm.secret_scan import RULES, find_secrets
 from quayside.llm.tables import read, span_list
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 #: One in so many documents, by the CRC-32 of its id, is held out from learning.
 HELD_OUT_ONE_IN = 5
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out(doc_id: str) -> F.Column:
@@ -104,3 +107,20 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every tokenized document with its sequence and its place there."""
     packed = pack_documents(read(spark, tables_dir, "documents"), tokenizer_path())
     return packed.select(F.col("doc").alias("doc_id"), F.col("piece").cast("int"), "start", "length", F.col("crc32").alias("ids_crc32"), F.col("sequence").alias("sequence_id"), "offset")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read(spark, tables_dir, "documents"))
+
+
+def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded by a byte-level vocabulary and decoded again, as digests."""
+    path = tokenizer_path(BYTE_RANKS)
+    back = decode_tokens(encode_texts(read(spark, tables_dir, "documents"), path), path)
+    return back.select(
+        F.col("doc").alias("doc_id"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
