@@ -22,8 +22,8 @@ MOST_PERCENT = 95
 #: Components are compared as whole numbers, floor(SCALE * x), so that scores are exact (below 2**53) and the same on every machine.
 SCALE = 256
 #: Candidates in a tree, and anchors that search it in one task.
-SHARD = 1 << 16
-BLOCK = 1 << 14
+SHARD = 1 << 13
+BLOCK = 1 << 13
 
 
 def _matrix(table: pa.Table, size: int) -> np.ndarray:
