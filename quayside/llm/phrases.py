@@ -26,9 +26,10 @@ COVERED_PERCENT = 50
 BEST = 2000
 UNKNOWN_LANG = "und"
 SCORE_UNIT = 1_000_000
-#: Bytes of text, and words, in an index.
-SHARD_BYTES = 8 << 20
-SHARD = 1 << 20
+#: Bytes of text, and words, in an index; and rows sent on at once.
+SHARD_BYTES = 4 << 20
+SHARD = 1 << 19
+ROWS = 1 << 17
 #: Parts in which a language's phrases are ranked before the final ranking.
 PARTS = 64
 
@@ -49,34 +50,53 @@ def word_ids(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return ids, spelled.dictionary
 
 
+def _spelled(phrases: np.ndarray, spelling: pa.Array) -> pa.Array:
+    """Phrases of word ids as text; a break is an empty word."""
+    columns = [pc.fill_null(spelling.take(pa.array(column - 1, mask=column == 0)), "") for column in phrases.T]
+    return pc.binary_join_element_wise(*columns, pa.scalar(" ", pa.large_string())).cast(pa.string())
+
+
 def _shard_counts(longest: int):
+    """The longest phrases as ``phrase`` and ``last`` word (empty where the text breaks), the others but the second longest as ``phrase`` alone.
+
+    The second longest ones are sums over their last words, so they need no rows.
+    """
+
+    def rows(lang: str, phrases: pa.Array, last: pa.Array | None, counts: np.ndarray) -> pa.RecordBatch:
+        langs = pa.DictionaryArray.from_arrays(np.zeros(len(counts), np.int8), [lang]).cast(pa.string())
+        return pa.record_batch([langs, phrases, pa.nulls(len(counts), pa.string()) if last is None else last, pa.array(counts, pa.int64())], ["lang", "phrase", "last", "count"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch.column("lang").unique().to_pylist():
                 for part in slices(batch.filter(pc.equal(batch.column("lang"), lang)), limit=SHARD_BYTES):
                     ids, spelling = word_ids(part.column("text"))
+                    yield rows(lang, pa.array([""]), None, np.array([np.count_nonzero(ids)]))
                     for start in range(0, len(ids), SHARD):
-                        levels = phrase_counts(ids[start : start + SHARD + longest - 1], SHARD, longest)
-                        yield _rows(lang, pa.array([""]), np.array([levels[0][1].sum()]))
-                        for phrases, counts in levels:
-                            spelled = [spelling.take(pa.array(column - 1)) for column in phrases.T]
-                            yield _rows(lang, pc.binary_join_element_wise(*spelled, pa.scalar(" ", pa.large_string())).cast(pa.string()), counts)
+                        *shorter, (phrases, counts) = phrase_counts(ids[start : start + SHARD + longest - 1], SHARD, longest)
+                        for begin in range(0, len(counts), ROWS):
+                            some = phrases[begin : begin + ROWS]
+                            yield rows(lang, _spelled(some[:, :-1], spelling), _spelled(some[:, -1:], spelling), counts[begin : begin + ROWS])
+                        for phrases, counts in shorter[:-1]:
+                            yield rows(lang, _spelled(phrases, spelling), None, counts)
 
     return run
 
 
-def _rows(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([lang]).take(pa.array(np.zeros(len(counts), np.int8))), phrases, pa.array(counts, pa.int64())], ["lang", "phrase", "count"])
-
-
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = LONGEST, least: int = LEAST) -> DataFrame:
-    """``lang``, ``phrase`` and ``count`` of all phrases of up to ``longest`` words that occur ``least`` times or more.
+    """``lang``, ``phrase`` and ``count`` of all phrases of up to ``longest`` words (2 or more) that occur ``least`` times or more.
 
     The empty phrase has the number of all words of the language.
     """
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN_LANG)).alias("lang"), F.col(text_col).alias("text")).where("text <> ''")
-    counts = rows.mapInArrow(_shard_counts(longest), "lang string, phrase string, count long")
-    return counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where((F.col("count") >= least) | (F.col("phrase") == ""))
+    counts = rows.mapInArrow(_shard_counts(longest), "lang string, phrase string, last string, count long")
+    dealt = counts.repartition("lang", "phrase")  # a shard's counts are sums already, so they are dealt as they are
+    # Both sums use all columns and filter afterwards: only then does Spark deal the rows out once for the two.
+    sums = [F.sum("count").alias("count"), F.sum(F.length("last")).alias("letters")]
+    full = dealt.groupBy("lang", "phrase", "last").agg(*sums).where((F.col("count") >= least) & (F.col("letters") > 0))
+    shorter = dealt.groupBy("lang", "phrase").agg(*sums).where(((F.col("count") >= least) | (F.col("phrase") == "")) & (F.coalesce("letters", F.lit(0)) >= 0))
+    shorter = shorter.drop("letters")
+    return shorter.unionByName(full.select("lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "count"))
 
 
 def _joined(words: F.Column, start, length) -> F.Column:

@@ -28,44 +28,44 @@ class _Order:
         self.longer[np.argsort(self.before, kind="stable")] = np.arange(len(words))
 
     def extend(self, low: np.ndarray, mirrored: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every phrase with one more word in front: which phrase, the word, and its ``low``, ``mirrored`` and ``size``.
+        """Every phrase with one more word (or break) in front: which phrase, the word, and its ``low``, ``mirrored`` and ``size``.
 
         A phrase fills ``size`` suffixes from ``low`` on, and as many from ``mirrored`` on in the index of the reversed text.
         """
         places, owner = ragged(low, size), np.repeat(np.arange(len(size)), size)
-        words = self.before[places].astype(np.int64)
+        words = self.before[places]
         by_word = np.argsort(owner * (int(words.max(initial=0)) + 1) + words, kind="stable")
         places, words = places[by_word], words[by_word]
         first = np.flatnonzero(np.append(True, (np.diff(words) != 0) | (np.diff(owner) != 0))[: len(words)])
-        sizes, owner_of = np.diff(np.append(first, len(words))), owner[first]
-        smaller = first - (np.cumsum(size) - size)[owner_of]
-        real = words[first] > 0
-        return tuple(x[real] for x in (owner_of, words[first], self.longer[places[first]], mirrored[owner_of] + smaller, sizes))
+        owner = owner[first]
+        smaller = first - (np.cumsum(size) - size)[owner]
+        return owner, words[first], self.longer[places[first]], mirrored[owner] + smaller, np.diff(np.append(first, len(words)))
 
 
 def phrase_counts(words: np.ndarray, counted: int, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each length up to ``depth``: all phrases (rows of word ids) and how often they begin in the first ``counted`` places.
 
-    Zeros in ``words`` are breaks that no phrase spans. A phrase grows at its right
-    end and at its left end in turn; its places in the index of the text and of the
-    reversed text stay in step.
+    Zeros in ``words`` are breaks that no phrase spans; only at the greatest length
+    may a phrase end in one, so that the counts of a phrase's extensions add up to
+    its own. A phrase grows at its left and at its right end in turn, while its
+    places in the index of the text and of the reversed text stay in step.
     """
     words = np.append(words, 0)
     forward, backward = _Order(words, depth), _Order(words[::-1], depth)
     begun = np.append(0, np.cumsum(forward.suffixes < counted))
     size = np.bincount(words)
-    low = np.cumsum(size) - size
-    phrases, low, size = np.flatnonzero(size[1:])[:, None] + 1, low[1:][size[1:] > 0], size[1:][size[1:] > 0]
-    mirrored, levels = low, []
-    while True:
-        counts = begun[low + size] - begun[low]
-        levels.append((phrases[counts > 0], counts[counts > 0]))
-        length = len(levels)
-        if length == depth:
-            return levels
-        if length % 2:
-            owner, word, mirrored, low, size = backward.extend(mirrored, low, size)
-            phrases = np.column_stack([phrases[owner], word])
-        else:
+    low, used = np.cumsum(size) - size, np.flatnonzero(size[1:]) + 1
+    phrases, low, mirrored, size, levels = used[:, None], low[used], low[used], size[used], []
+    for length in range(1, depth + 1):
+        if length > 1 and (depth - length) % 2:
             owner, word, low, mirrored, size = forward.extend(low, mirrored, size)
             phrases = np.column_stack([word, phrases[owner]])
+        elif length > 1:
+            owner, word, mirrored, low, size = backward.extend(mirrored, low, size)
+            phrases = np.column_stack([phrases[owner], word])
+        if length < depth:
+            real = (phrases[:, 0] > 0) & (phrases[:, -1] > 0)
+            phrases, low, mirrored, size = phrases[real], low[real], mirrored[real], size[real]
+        counts = begun[low + size] - begun[low]
+        levels.append((phrases[counts > 0], counts[counts > 0]))
+    return levels

@@ -60,7 +60,8 @@ def test_index_counts_phrases_that_begin_in_the_counted_part():
     for top in (3, 40, 1 << 20):
         words = rng.integers(0, top, 300)
         for n, (phrases, counts) in enumerate(phrase_counts(words, 250, 5), 1):
-            want = Counter(tuple(words[i : i + n].tolist()) for i in range(min(250, 301 - n)) if (words[i : i + n] > 0).all())
+            padded = np.append(words, 0)
+            want = Counter(tuple(padded[i : i + n].tolist()) for i in range(250) if (padded[i : i + n - (n == 5)] > 0).all())
             assert dict(zip(map(tuple, phrases.tolist()), counts.tolist())) == want
 
 
