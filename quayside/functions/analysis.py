@@ -9,6 +9,8 @@ dictionary are configuration, collected once; their size is checked.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
 from dataclasses import dataclass, field
 
@@ -30,6 +32,10 @@ class Analyzer:
     replace: dict[str, str] = field(default_factory=dict)  # source (tokens joined by a space) -> target
     equivalent: dict[str, list[str]] = field(default_factory=dict)  # member -> all members
 
+    def fingerprint(self) -> str:
+        """Equal for equal rules only."""
+        return hashlib.sha256(json.dumps([self.words, self.replace, self.equivalent]).encode()).hexdigest()[:16]
+
     @property
     def token_pattern(self) -> str:
         letters, digits = r"\p{L}", r"\p{Nd}"

@@ -147,7 +147,7 @@ def keyed_upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return target.join(updates.select(key), key, "left_anti").unionByName(updates)
 
 
-def _json_text(value: Column, path: str) -> Column:
+def json_text(value: Column, path: str) -> Column:
     """The string at ``path`` of a JSON value; NULL when it is absent or of another type."""
     found = F.try_variant_get(F.try_parse_json(value), path, "variant")
     return F.when(F.schema_of_variant(found) == "STRING", F.get_json_object(value, path))
@@ -171,7 +171,7 @@ def bulk_pairs(files: DataFrame) -> DataFrame:
     pairs = halves.select("file_path", F.explode(F.arrays_zip("action", "document")).alias("pair")).select(
         "file_path", F.col("pair.action.line").alias("action"), "pair.document.line_no", F.col("pair.document.line").alias("document"))
     named = pairs.select(
-        F.when(is_json_object(F.col("action")), _json_text(F.col("action"), "$.index._index")).alias("collection"),
-        F.when(is_json_object(F.col("action")), _json_text(F.col("action"), "$.index._id")).alias("doc_id"),
+        F.when(is_json_object(F.col("action")), json_text(F.col("action"), "$.index._index")).alias("collection"),
+        F.when(is_json_object(F.col("action")), json_text(F.col("action"), "$.index._id")).alias("doc_id"),
         "file_path", "line_no", "document")
     return named.withColumn("loaded", F.col("collection").isNotNull() & F.col("doc_id").isNotNull() & is_json_object(F.col("document")))

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.analysis import Analyzer
+from .search_index import index_entries
+from .top_hits import top_hits
 
 K1 = 1.2
 B = 0.75
@@ -120,12 +122,13 @@ def search_user(q: Column) -> Column:
     return F.when(q.contains("/"), F.regexp_extract(q, r"/([^/]*)\z", 1))
 
 
-def rank_products(queries: DataFrame, docs: DataFrame, analyzer: Analyzer, k: int) -> DataFrame:
-    """Top-k current products per distinct query text: ``query, rank, doc_id, name, prd_no, score``."""
-    postings, lengths = build_postings(docs, "name", analyzer)
-    n, avgdl, rows = corpus_stats(lengths)
+def rank_products(queries: DataFrame, docs: DataFrame, analyzer: Analyzer, k: int, index: DataFrame | None = None) -> DataFrame:
+    """Top-k current products per distinct query text: ``query, rank, doc_id, name, prd_no, score``.
+
+    ``index`` has the rows of the stored search index; without it the products are analysed anew.
+    """
     qs = queries.filter(F.col("query").isNotNull() & (F.col("query") != "")).select("query").distinct()
-    ranked = top_k(score(query_terms(qs, analyzer), postings, n, avgdl, postings_rows=rows), k)
+    ranked = top_hits(query_terms(qs, analyzer), index_entries(docs, "name", analyzer) if index is None else index, k)
     return ranked.join(docs.select("doc_id", "name", "prd_no"), "doc_id").select(
         "query", F.col("rank").cast("int").alias("rank"), "doc_id", "name", "prd_no", "score")
 
@@ -139,14 +142,14 @@ def search_requests(requests: DataFrame, action: str = "search") -> DataFrame:
     )
 
 
-def search_log(requests: DataFrame, docs: DataFrame, analyzer: Analyzer, ranked: DataFrame | None = None) -> DataFrame:
+def search_log(requests: DataFrame, docs: DataFrame, analyzer: Analyzer, ranked: DataFrame | None = None, index: DataFrame | None = None) -> DataFrame:
     """Each search request with its top hit's name and product number (NULL on a miss).
 
     ``ranked`` may supply hits already ranked for these texts (rank 1 is used).
     """
     reqs = search_requests(requests)
     if ranked is None:
-        ranked = rank_products(reqs.select(F.col("search_word").alias("query")), docs, analyzer, 1)
+        ranked = rank_products(reqs.select(F.col("search_word").alias("query")), docs, analyzer, 1, index)
     top = ranked.filter(F.col("rank") == 1)
     return reqs.join(top.select(F.col("query").alias("search_word"), "name", "prd_no"), "search_word", "left").select(
         "request_id", "ts", "user_name", "search_word", "name", "prd_no")

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from ..functions.analysis import Analyzer, load_analyzer, plain_tokens
 from ..operators import search as se
-from ..session import path_exists, prepare, read_table, work_dir
+from ..operators import search_index as si
+from ..operators.files import bulk_pairs, json_text
+from ..session import checkpoint_root, path_exists, prepare, read_table, stored, work_dir
 from ..sinks import parquet_sink
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2026, 3, 30, tzinfo=UTC)
 SEARCH_K = 25
+PRODUCTS = "master_product"
 SUGGEST_K = 10
 
 
@@ -24,6 +27,11 @@ def _products(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Analyzer
     return docs, load_analyzer(read_table(spark, tables_dir, "analyzer_rules"))
 
 
+def product_index(docs: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """The product search index that all jobs of this cluster share, brought up to date with ``docs``."""
+    return si.update_index(docs, "name", analyzer, f"{checkpoint_root(docs.sparkSession)}/quayside/product_index")
+
+
 def product_bulk_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current product document per id: a later bulk line replaces an earlier one."""
     prepare(spark)
@@ -35,16 +43,29 @@ def product_postings_build(spark: SparkSession, tables_dir: str, out_dir: str |
     """Analyse product names and write term-frequency postings sorted by term."""
     out = work_dir(spark, "product_postings_build", out_dir)
     docs, analyzer = _products(spark, tables_dir)
-    postings, _ = se.build_postings(docs, "name", analyzer)
-    parquet_sink(postings.orderBy("term", "doc_id"), f"{out}/postings")
+    parquet_sink(si.postings(product_index(docs, analyzer)).orderBy("term", "doc_id"), f"{out}/postings")
     return spark.read.parquet(f"{out}/postings")
 
 
+def product_index_update(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load bulk files into the search index, one after another, and report what each changed in it."""
+    out = work_dir(spark, "product_index_update", out_dir)
+    docs, analyzer = _products(spark, tables_dir)
+    index = stored(si.update_index(docs, "name", analyzer, f"{out}/index"))
+    files = read_table(spark, tables_dir, "bulk_files")
+    products = bulk_pairs(files).filter(F.col("loaded") & (F.col("collection") == PRODUCTS))
+    latest = products.groupBy(F.col("file_path").alias("load"), "doc_id").agg(F.max_by("document", "line_no").alias("document"))
+    versions = stored(si.load_versions(docs, index, latest.select("load", "doc_id", json_text(F.col("document"), "$.Name").alias("text")), analyzer))
+    last = versions.groupBy("doc_id").agg(F.max_by(F.struct(*si.ENTRY), "load").alias("entry")).select("doc_id", "entry.*")
+    si.add_load(last, si.index_folder(f"{out}/index", analyzer))
+    before = index.agg(F.sum(F.size("terms"))).first()[0] or 0
+    return si.load_report(files.select(F.col("file_path").alias("load")), versions, before).withColumnRenamed("load", "file_path")
+
+
 def term_doc_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number of current products whose analysed name holds each term."""
     docs, analyzer = _products(spark, tables_dir)
-    postings, _ = se.build_postings(docs, "name", analyzer)
-    return se.term_doc_count(postings)
+    return se.term_doc_count(si.postings(product_index(docs, analyzer)))
 
 
 def product_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,7 +73,7 @@ def product_search(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     docs, analyzer = _products(spark, tables_dir)
     reqs = read_table(spark, tables_dir, "search_requests").filter(F.col("action") == "search")
     queries = reqs.select(se.search_text(F.col("q")).alias("query"))
-    return se.rank_products(queries, docs, analyzer, SEARCH_K)
+    return se.rank_products(queries, docs, analyzer, SEARCH_K, product_index(docs, analyzer))
 
 
 def autocomplete_suggest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,14 +81,14 @@ def autocomplete_suggest(spark: SparkSession, tables_dir: str, out_dir: str | No
     docs, analyzer = _products(spark, tables_dir)
     reqs = read_table(spark, tables_dir, "search_requests")
     queries = reqs.filter((F.col("action") == "autocomplete") & (F.length("q") > 2)).select(F.col("q").alias("query"))
-    return se.rank_products(queries, docs, analyzer, SUGGEST_K).select("query", "rank", "doc_id", "name")
+    return se.rank_products(queries, docs, analyzer, SUGGEST_K, product_index(docs, analyzer)).select("query", "rank", "doc_id", "name")
 
 
 def build_search_log(spark: SparkSession, tables_dir: str, wanted: Column | None = None) -> DataFrame:
     """The search log of all requests, or of the ``wanted`` ones: only their texts are ranked."""
     docs, analyzer = _products(spark, tables_dir)
     requests = read_table(spark, tables_dir, "search_requests")
-    return se.search_log(requests if wanted is None else requests.filter(wanted), docs, analyzer)
+    return se.search_log(requests if wanted is None else requests.filter(wanted), docs, analyzer, index=product_index(docs, analyzer))
 
 
 def _before(as_of: dt.datetime, hours: int) -> Column:
@@ -147,7 +168,7 @@ def search_api_responses(spark: SparkSession, tables_dir: str, out_dir: str | No
         F.when(F.col("action") == "search", se.search_text(F.col("q"))).otherwise(F.col("q")).alias("query"))
     texts = texts.filter(F.col("query").isNotNull() & (F.col("query") != ""))
     # One ranking of every distinct text serves both the answers and the search log.
-    parquet_sink(se.rank_products(texts.select("query"), docs, analyzer, SEARCH_K), f"{out}/hits")
+    parquet_sink(se.rank_products(texts.select("query"), docs, analyzer, SEARCH_K, product_index(docs, analyzer)), f"{out}/hits")
     hits = spark.read.parquet(f"{out}/hits")
     log = se.search_log(requests, docs, analyzer, ranked=hits)
     append_search_log(log, f"{out}/search_log")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,6 +60,14 @@ def work_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/quayside/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, stored in the shared folder: used again without new work, also after a lost executor."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/quayside/checkpoints")
+    return df.checkpoint()
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -75,6 +83,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(target)
+    return [entry.getPath().getName() for entry in found if entry.isDirectory()]
+
+
 def shared_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme of Spark's own file system, for writers outside Spark that would take it as local."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
