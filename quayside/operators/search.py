@@ -12,6 +12,7 @@ runs before and after the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from .top_hits import top_hits
 
 K1 = 1.2
 B = 0.75
+# A frequent-items summary of n items misses a count by at most this share of all rows, divided by n.
+SUMMARY_ERROR = 3.5
 # Postings rows (about 50 bytes each) up to which the index is shipped whole to every task.
 BROADCAST_POSTINGS_ROWS = 2_000_000
 
@@ -169,26 +172,32 @@ def recent_top_items(log: DataFrame, as_of, lookback_hours: float = 3, k: int =
 def rank_list(requests: DataFrame, log: DataFrame, lookback_hours: int = 3, k: int = 10) -> DataFrame:
     """Per rank-list request at time t: the user's k most found names in ``[t - lookback, t)``.
 
-    Requests and log rows meet on (user, time bucket): each request looks at
-    its own bucket and the one before, so a busy user's pairs stay bounded by
-    the lookback instead of by their whole history.
+    A name's hits are the difference of its running count at the two ends of that
+    time. So a request meets each name that the user found lately once, however often it was found.
     """
-    width = lookback_hours * 3600
-    reqs = (
+    lookback = F.expr(f"INTERVAL {lookback_hours} HOURS")
+    asked = (
         requests.filter((F.col("action") == "rank-list") & F.col("q").isNotNull())
         .dropDuplicates(["request_id"])
         .select("request_id", F.col("q").alias("user_name"), F.col("ts").alias("t"))
-        .withColumn("bucket", F.explode(F.array(
-            F.floor(F.unix_micros("t") / (width * 1_000_000)),
-            F.floor(F.unix_micros("t") / (width * 1_000_000)) - 1)))
     )
-    rows = log.filter(F.col("user_name").isNotNull() & F.col("name").isNotNull()).select(
-        "user_name", "name", "ts", F.floor(F.unix_micros("ts") / (width * 1_000_000)).alias("bucket"))
-    pairs = reqs.join(rows, ["user_name", "bucket"]).filter(
-        (F.col("ts") >= F.col("t") - F.expr(f"INTERVAL {lookback_hours} HOURS")) & (F.col("ts") < F.col("t")))
-    counts = pairs.groupBy("request_id", "user_name", "name").agg(F.count(F.lit(1)).alias("hits"))
+
+    def period(ts):
+        return F.floor(F.unix_micros(ts) / (lookback_hours * 3_600_000_000))
+
+    found = log.filter(F.col("user_name").isNotNull() & F.col("name").isNotNull()).groupBy("user_name", "name", "ts").agg(F.count("*").alias("n"))
+    # The lookback reaches into the request's own period and the one before.
+    lately = found.select("user_name", "name", F.explode(F.array(period("ts"), period("ts") + 1)).alias("period")).distinct()
+    pairs = asked.withColumn("period", period("t")).join(lately, ["user_name", "period"])
+    ends = pairs.select("request_id", "user_name", "name", F.explode(F.array(
+        F.struct(F.col("t").alias("ts"), F.lit(1).alias("sign")), F.struct((F.col("t") - lookback).alias("ts"), F.lit(-1).alias("sign")))).alias("end"))
+    points = found.unionByName(ends.select("request_id", "user_name", "name", "end.*"), allowMissingColumns=True)
+    # At equal times a request comes first: it counts what was found before.
+    before = Window.partitionBy("user_name", "name").orderBy("ts", F.desc_nulls_last("sign")).rowsBetween(Window.unboundedPreceding, 0)
+    counted = points.withColumn("running", F.coalesce(F.sum("n").over(before), F.lit(0))).filter(F.col("sign").isNotNull())
+    hits = counted.groupBy("request_id", "user_name", "name").agg(F.sum(F.col("sign") * F.col("running")).alias("hits")).filter(F.col("hits") > 0)
     w = Window.partitionBy("request_id").orderBy(F.col("hits").desc(), F.col("name").asc())
-    return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
+    return hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "request_id", "user_name", F.col("rank").cast("int").alias("rank"), "name", "hits")
 
 
@@ -200,6 +209,19 @@ def terms_count(log: DataFrame, k: int = 10) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select("rank", "search_word", "docs")
 
 
+def terms_count_approx(log: DataFrame, k: int = 10, error: float = 0.005) -> DataFrame:
+    """As :func:`terms_count`, without a count for each distinct word.
+
+    Each task keeps a frequent-items summary of fixed size; merged, it holds every
+    word with more than ``error`` of all rows. Only the words in it are then counted, exactly.
+    So a reported count is right, and a word that is missing has at most ``error`` of all rows.
+    """
+    size = math.ceil(SUMMARY_ERROR / error)
+    summary = log.filter(F.col("search_word").isNotNull()).agg(F.expr(f"approx_top_k(search_word, {size}, {size})").alias("items"))
+    likely = summary.select(F.explode("items.item").alias("search_word"))
+    return terms_count(log.join(F.broadcast(likely), "search_word", "left_semi"), k)
+
+
 def misses(log: DataFrame) -> DataFrame:
     m = log.filter(F.col("name").isNull() & F.col("search_word").isNotNull() & (F.col("search_word") != ""))
     return m.groupBy("search_word").agg(

@@ -128,14 +128,20 @@ def rank_list_responses(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return se.rank_list(read_table(spark, tables_dir, "search_requests"), log, 3, 10)
 
 
+def _searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of the search log without their products: it has one for each search, whatever was found."""
+    prepare(spark)
+    return se.search_requests(read_table(spark, tables_dir, "search_requests"))
+
+
 def search_terms_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten most frequent search words of the log."""
-    return se.terms_count(build_search_log(spark, tables_dir), 10)
+    return se.terms_count(_searches(spark, tables_dir), 10)
 
 
 def search_terms_top_approx(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Top ten search words, counted per shard and merged (partial then final aggregation)."""
-    return se.terms_count(build_search_log(spark, tables_dir), 10)
+    """The ten most frequent search words, found with a summary of fixed size."""
+    return se.terms_count_approx(_searches(spark, tables_dir), 10)
 
 
 def search_misses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
