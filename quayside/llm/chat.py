@@ -26,6 +26,8 @@ ROLES = ["system", "user", "assistant"]
 START, USER, ASSISTANT = 3, 1, 2
 MERGE, EMPTY, RELABEL = 1, 2, 3
 END = "<|end|>\n"
+#: How every mark begins, and what becomes of it in a text.
+MARK, ESCAPED = "<|", "<\\|"
 
 
 def _empties(state: int, role: int) -> list[int] | None:
@@ -91,7 +93,7 @@ def render(roles: list[int | None], texts: list[str | None], before: int = START
         close = "" if before == START else END
         part = "\n" if empties is None else close + "".join(_turn(r) + END for r in empties) + _turn(state)
         done = ["merge"] * (empties is None) + ["insert"] * bool(empties) + ["relabel"] * (role != state)
-        part += text or ""
+        part += (text or "").replace(MARK, ESCAPED)
         if n == len(roles) - 1 and after is None:
             part += END + "".join(_turn(r) + END for r in CLOSING[state])
             done += ["close"] * bool(CLOSING[state])
@@ -153,7 +155,8 @@ def format_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: st
     Joined in order of turns, the rendered parts are the whole conversation. Turns
     of equal number (null: first) follow by role. Unknown and null roles
     get the role that costs least; a null text is empty; turns without a
-    conversation id form one conversation.
+    conversation id form one conversation. What looks like the start of a mark in a
+    text gets a backslash, so that no text can end its turn or begin another.
     """
     rows = turns.select(F.col(id_col).cast("long").alias("conv"), F.col(turn_col).cast("long").alias("turn"), F.col(role_col).alias("role"), F.col(text_col).alias("text"))
     # The row number parts equal rows, so that many of them need not share a task.

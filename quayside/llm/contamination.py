@@ -84,7 +84,7 @@ def _scan(shared):
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", size: int = WINDOW) -> DataFrame:
-    """One row per document: ``doc``, ``n_words``, ``hits`` (positions of words inside any occurring window) and ``items``.
+    """One row per document: ``doc``, ``mark`` (hash of its text), ``n_words``, ``hits`` (positions of words inside any occurring window) and ``items``.
 
     Rows equal in id and text are one document. A null text has no words; an
     item without an id goes by the empty name, an item without words is never found.
@@ -103,10 +103,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         F.max("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    ).drop("mark")
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents in which no benchmark window occurs, with all their columns."""
-    bad = find_contamination(docs, benchmark, id_col, text_col).where(F.size("hits") > 0).select(F.col("doc").alias("_found"))
-    return docs.join(bad, docs[id_col].cast("long").eqNullSafe(bad["_found"]), "left_anti")
+    """The documents in which no benchmark window occurs, with all their columns.
+
+    Rows that share an id, or have none, are judged each by its own text.
+    """
+    bad = find_contamination(docs, benchmark, id_col, text_col).where(F.size("hits") > 0).select(F.col("doc").alias("_found"), F.col("mark").alias("_mark"))
+    mark = F.xxhash64(F.coalesce(docs[text_col], F.lit("")))
+    return docs.join(bad, docs[id_col].cast("long").eqNullSafe(bad["_found"]) & (mark == bad["_mark"]), "left_anti")

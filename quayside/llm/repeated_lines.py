@@ -28,21 +28,22 @@ NO_ID = -(2**63)
 def _digests(size: int):
     """Runs of ``size`` lines by digest, once a block; without ``check``, those that the block has earlier."""
 
-    def send(digests: list[bytes], doc: np.ndarray, start: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def send(digests: list[bytes], doc: np.ndarray, mark: np.ndarray, start: np.ndarray) -> Iterator[pa.RecordBatch]:
         key, check = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-        order = np.lexsort((start, doc, check, key))
+        order = np.lexsort((start, mark, doc, check, key))
         new = np.ones(len(order), bool)
         new[1:] = (np.diff(key[order]) != 0) | (np.diff(check[order]) != 0)
         first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
-        again = (doc[order] != doc[first]) | (start[order] != start[first])
-        own, order, first = np.sort(order[new]), order[again], first[again]
-        yield pa.record_batch([key[own], check[own], doc[own], start[own], start[own] + size], ["key", "check", "doc", "start", "end"])
+        other = (doc[order] != doc[first]) | (mark[order] != mark[first])
+        again = other | (start[order] != start[first])
+        own, order, first, other = np.sort(order[new]), order[again], first[again], other[again]
+        yield pa.record_batch([key[own], check[own], doc[own], mark[own], start[own], start[own] + size], ["key", "check", "doc", "mark", "start", "end"])
         # Lines that a run shares with its own first place stay there.
-        begin = np.where(doc[order] == doc[first], np.maximum(start[order], start[first] + size), start[order])
-        yield pa.record_batch([doc[order], pa.nulls(len(order), pa.int64()), doc[order], begin, start[order] + size], ["key", "check", "doc", "start", "end"])
+        begin = np.where(other, start[order], np.maximum(start[order], start[first] + size))
+        yield pa.record_batch([doc[order], pa.nulls(len(order), pa.int64()), doc[order], mark[order], begin, start[order] + size], ["key", "check", "doc", "mark", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digests, docs, starts, held = [], [], [], 0
+        digests, docs, marks, starts, held = [], [], [], [], 0
         for batch in batches:
             for part in slices(batch):
                 found = lines(part.column("text"))
@@ -51,13 +52,14 @@ def _digests(size: int):
                 digests.append(b"".join(blake2b(data[a:b], digest_size=DIGEST_BYTES).digest() for a, b in zip(found.starts[at].tolist(), found.ends[at + size - 1].tolist())))
                 rows = np.searchsorted(found.first, at, side="right") - 1
                 docs.append(part.column("doc").to_numpy()[rows])
+                marks.append(part.column("mark").to_numpy()[rows])
                 starts.append((at - found.first[rows]).astype(np.int32))
                 held += len(data)
                 if held >= BLOCK_BYTES:
-                    yield from send(digests, np.concatenate(docs), np.concatenate(starts))
-                    digests, docs, starts, held = [], [], [], 0
+                    yield from send(digests, np.concatenate(docs), np.concatenate(marks), np.concatenate(starts))
+                    digests, docs, marks, starts, held = [], [], [], [], 0
         if digests:
-            yield from send(digests, np.concatenate(docs), np.concatenate(starts))
+            yield from send(digests, np.concatenate(docs), np.concatenate(marks), np.concatenate(starts))
 
     return run
 
@@ -82,27 +84,29 @@ def _without(column: str):
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = LEAST_LINES) -> DataFrame:
-    """``doc`` and ``runs`` (start, end: line numbers from 0, end exclusive) of documents with lines to remove.
+    """``doc``, ``mark`` (hash of its text) and ``runs`` (start, end: line numbers from 0, end exclusive) of documents with lines to remove.
 
     A run of ``least`` lines stays where it first occurs: in the row with the
     smallest id (none: before all), then at the first line. Blank runs stay.
     """
-    rows = texts(docs, id_col, text_col).withColumn("doc", F.coalesce("doc", F.lit(NO_ID)))
-    found = rows.mapInArrow(_digests(least), "key long, check long, doc long, start int, end int")
+    rows = texts(docs, id_col, text_col).withColumn("doc", F.coalesce("doc", F.lit(NO_ID))).withColumn("mark", F.xxhash64("text"))
+    found = rows.mapInArrow(_digests(least), "key long, check long, doc long, mark long, start int, end int")
     # Runs without check are repeated within their own block already: they are dealt by document, not compared.
-    same = Window.partitionBy("key", "check").orderBy("doc", "start")
-    first, here = F.col("first"), F.struct("doc", "start")
+    same = Window.partitionBy("key", "check").orderBy("doc", "mark", "start")
+    first, here = F.col("first"), F.struct("doc", "mark", "start")
     later = found.withColumn("first", F.first(here).over(same)).where(F.col("check").isNull() | (first != here))
-    begin = F.when(F.col("check").isNotNull() & (first["doc"] == F.col("doc")), F.greatest("start", first["start"] + least)).otherwise(F.col("start"))
-    return later.groupBy(F.nullif("doc", F.lit(NO_ID)).alias("doc")).agg(F.collect_set(F.struct(begin.alias("start"), "end")).alias("runs"))
+    begin = F.when(F.col("check").isNotNull() & (first["doc"] == F.col("doc")) & (first["mark"] == F.col("mark")), F.greatest("start", first["start"] + least)).otherwise(F.col("start"))
+    return later.groupBy(F.nullif("doc", F.lit(NO_ID)).alias("doc"), "mark").agg(F.collect_set(F.struct(begin.alias("start"), "end")).alias("runs"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = LEAST_LINES) -> DataFrame:
     """All rows and columns, with the text less its repeated blocks of ``least`` lines or more; other texts stay as they are.
 
     A text of which only blank lines would be left becomes empty.
-    Repeated rows (equal id and text) are one document and keep equal texts.
+    Repeated rows (equal id and text) are one document and keep equal texts; rows
+    that only share an id, or have none, are told apart by a hash of their texts.
     """
-    runs = repeated_runs(docs, id_col, text_col, least).withColumnsRenamed({"doc": "_doc", "runs": "_runs"})
-    joined = docs.join(runs, docs[id_col].cast("long").eqNullSafe(runs["_doc"]), "left").drop("_doc")
+    runs = repeated_runs(docs, id_col, text_col, least).withColumnsRenamed({"doc": "_doc", "mark": "_mark", "runs": "_runs"})
+    mark = F.xxhash64(F.coalesce(docs[text_col], F.lit("")))
+    joined = docs.join(runs, docs[id_col].cast("long").eqNullSafe(runs["_doc"]) & (mark == runs["_mark"]), "left").drop("_doc", "_mark")
     return joined.mapInArrow(_without(text_col), docs.schema)

@@ -114,25 +114,25 @@ def sketch(rows: DataFrame, size: int) -> np.ndarray:
 
 def _repeats(shared, size: int):
     """Windows estimated to be repeated, once a block (length 0); and as runs (check null) what a block itself has twice."""
-    schema = pa.schema([("key", pa.int64()), ("check", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("length", pa.int32())])
+    schema = pa.schema([("key", pa.int64()), ("check", pa.int64()), ("doc", pa.int64()), ("mark", pa.int64()), ("start", pa.int32()), ("length", pa.int32())])
 
-    def send(key: np.ndarray, check: np.ndarray, doc: np.ndarray, start: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order = np.lexsort((start, doc, check, key))
+    def send(key: np.ndarray, check: np.ndarray, doc: np.ndarray, mark: np.ndarray, start: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.lexsort((start, mark, doc, check, key))
         new = np.ones(len(key), bool)
         new[1:] = (np.diff(key[order]) != 0) | (np.diff(check[order]) != 0)
         # In the order of the texts, ids and places compress well on their way.
         own = np.sort(order[new])
-        yield pa.record_batch([key[own], check[own], doc[own], start[own], np.broadcast_to(np.int32(0), len(own))], schema=schema)
-        doc, start, head = doc[order], start[order], np.flatnonzero(new)[np.cumsum(new) - 1]
-        again = (doc != doc[head]) | (start != start[head])
-        doc, start = doc[again], start[again]
-        order = np.lexsort((start, doc))
-        doc, start = doc[order], start[order]
+        yield pa.record_batch([key[own], check[own], doc[own], mark[own], start[own], np.broadcast_to(np.int32(0), len(own))], schema=schema)
+        doc, mark, start, head = doc[order], mark[order], start[order], np.flatnonzero(new)[np.cumsum(new) - 1]
+        again = (doc != doc[head]) | (mark != mark[head]) | (start != start[head])
+        doc, mark, start = doc[again], mark[again], start[again]
+        order = np.lexsort((start, mark, doc))
+        doc, mark, start = doc[order], mark[order], start[order]
         if len(doc):
-            cut = np.flatnonzero((doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + size)) + 1
+            cut = np.flatnonzero((doc[1:] != doc[:-1]) | (mark[1:] != mark[:-1]) | (start[1:] > start[:-1] + size)) + 1
             first, last = np.concatenate([[0], cut]), np.concatenate([cut, [len(doc)]]) - 1
             none = pa.nulls(len(first), pa.int64())
-            yield pa.record_batch([doc[first], none, doc[first], start[first], start[last] - start[first] + np.int32(size)], schema=schema)
+            yield pa.record_batch([doc[first], none, doc[first], mark[first], start[first], start[last] - start[first] + np.int32(size)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, kept, held = shared.value, [], 0
@@ -149,9 +149,9 @@ def _repeats(shared, size: int):
                     at = at[np.repeat(often, np.diff(np.append(step, len(at))))]
                 if len(at):
                     rows = np.searchsorted(found.first, at, side="right") - 1
-                    ids = part.column("doc").to_numpy()[rows]
+                    owners = part.column("doc").to_numpy()[rows], part.column("mark").to_numpy()[rows]
                     keys = window_hashes(hashes, size)[at], window_hashes(mix(hashes), size)[at]
-                    kept.append((keys[0].view(np.int64), keys[1].view(np.int64), ids, (at - found.first[rows]).astype(np.int32)))
+                    kept.append((keys[0].view(np.int64), keys[1].view(np.int64), *owners, (at - found.first[rows]).astype(np.int32)))
                     held += len(at)
                 if held >= BLOCK:
                     yield from send(*map(np.concatenate, zip(*kept)))
@@ -184,16 +184,17 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     A word goes if any window of ``size`` words over it also starts earlier: in a
     row with a smaller id, or before in the same text. Repeated rows (equal id
-    and text) are one document and give equal results; a row without an id comes
-    before all others. A null text has no words.
+    and text) are one document and give equal results; rows that only share an id
+    are ordered by a hash of their texts, and a row without an id comes before all
+    others. A null text has no words.
     """
-    rows = texts(docs, id_col, text_col).withColumn("doc", F.coalesce("doc", F.lit(NO_ID)))
+    rows = texts(docs, id_col, text_col).withColumn("doc", F.coalesce("doc", F.lit(NO_ID))).withColumn("mark", F.xxhash64("text"))
     often = docs.sparkSession.sparkContext.broadcast(sketch(rows, size))
-    found = rows.mapInArrow(_repeats(often, size), "key long, check long, doc long, start int, length int")
+    found = rows.mapInArrow(_repeats(often, size), "key long, check long, doc long, mark long, start int, length int")
     # Runs that a block itself has twice are spread by document; they have no first place to compare with.
-    same = Window.partitionBy("key", "check").orderBy("doc", "start")
-    later = found.withColumn("first", F.first(F.struct("doc", "start")).over(same)).where(F.col("check").isNull() | (F.col("first") != F.struct("doc", "start")))
-    runs = later.groupBy(F.col("doc").alias("owner")).agg(F.collect_list(F.struct("start", F.when(F.col("length") == 0, size).otherwise(F.col("length")).alias("length"))).alias("runs"))
-    joined = rows.join(runs, F.col("doc") == F.col("owner"), "left").select("doc", "text", "runs")
+    same = Window.partitionBy("key", "check").orderBy("doc", "mark", "start")
+    later = found.withColumn("first", F.first(F.struct("doc", "mark", "start")).over(same)).where(F.col("check").isNull() | (F.col("first") != F.struct("doc", "mark", "start")))
+    runs = later.groupBy(F.col("doc").alias("owner"), F.col("mark").alias("owner_mark")).agg(F.collect_list(F.struct("start", F.when(F.col("length") == 0, size).otherwise(F.col("length")).alias("length"))).alias("runs"))
+    joined = rows.join(runs, (F.col("doc") == F.col("owner")) & (F.col("mark") == F.col("owner_mark")), "left").select("doc", "text", "runs")
     cut = joined.mapInArrow(_cut, "doc long, n_words long, n_removed long, text string")
     return cut.withColumn("doc", F.nullif("doc", F.lit(NO_ID)))

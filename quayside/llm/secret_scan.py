@@ -39,7 +39,8 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
 def trigrams(text: str) -> frozenset[bytes]:
-    data = text.lower().encode()
+    """Three-byte sequences with A-Z in lower case, as the index has them."""
+    data = text.encode().lower()
     return frozenset(data[i : i + 3] for i in range(len(data) - 2))
 
 

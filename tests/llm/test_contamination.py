@@ -64,3 +64,10 @@ def test_empty_tables_and_dropping(spark):
     left = co.drop_contaminated(frame, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted((r["doc_id"] is None, r["doc_id"]) for r in left if r["doc_id"] is not None) == sorted((False, n) for n, t in [*docs, docs[4]] if not plain(t, items)[1])
     assert sum(r["doc_id"] is None for r in left) == 1
+
+
+def test_a_clean_row_stays_beside_a_contaminated_one_with_its_id(spark):
+    passage = "one made up passage of a test that has more than ten words"
+    docs = spark.createDataFrame([(n, t) for n in (7, None) for t in ("so " + passage, "clean", None)], "doc_id long, text string")
+    left = co.drop_contaminated(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert sorted(map(str, left.collect())) == sorted(str(r) for r in docs.collect() if r["text"] is None or r["text"] == "clean")

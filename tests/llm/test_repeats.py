@@ -1,6 +1,7 @@
 """Repeated windows of words and repeated blocks of lines against plain Python."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 from quayside.llm import repeated_lines as rl
@@ -106,3 +107,17 @@ def test_no_fragment_of_a_copy_stays_in_the_corpus(spark):
     docs = spark.createDataFrame(originals + [(100 * c + n, text) for c in (1, 2) for n, text in originals], "doc_id long, text string")
     left = corpus_pipeline.near_duplicates(spark, corpus_pipeline.repeated_lines(spark, docs, ""), "")
     assert not [r for r in left.where("doc_id >= 100").collect() if r["text"]]
+
+
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    """Two texts under one id, and two without any: what repeats in one must not be cut from the other."""
+    passage = [f"shared line {n} with some more words" for n in range(6)]
+    first, short, long = "\n".join(passage), "a short text", "\n".join(f"alone {n} but of many words" for n in range(20))
+    for doc in (5, None):
+        rows = [(doc, "\n".join(["before", *passage, "after"])), (doc, short), (doc, long), (-9 if doc else None, first)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        for size, left in ((2, rl.remove_repeated_lines(docs)), (20, rw.remove_repeated_windows(docs))):
+            got = Counter(r["text"] for r in left.collect())
+            whole = {" ".join(t.split()) if size == 20 else t for t in (short, long)}
+            assert whole <= set(got)
+            assert sum(text.count("shared line 3") for text in got.elements()) == 1
