@@ -27,8 +27,8 @@ BEST = 2000
 UNKNOWN_LANG = "und"
 SCORE_UNIT = 1_000_000
 #: Bytes of text, and words, in an index; and rows sent on at once.
-SHARD_BYTES = 4 << 20
-SHARD = 1 << 19
+SHARD_BYTES = 12 << 20
+SHARD = 1 << 21
 ROWS = 1 << 17
 #: Parts in which a language's phrases are ranked before the final ranking.
 PARTS = 64
@@ -43,7 +43,7 @@ def word_ids(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     member = INSIDE[found.data]
     ends = np.append(0, np.cumsum(found.ends - found.starts))
     spelled = pa.LargeStringArray.from_buffers(len(found), pa.py_buffer(ends), pa.py_buffer(LOWER[found.data[member]])).dictionary_encode()
-    marks = np.append(0, np.cumsum(BREAKS[found.data]))[found.starts]
+    marks = np.searchsorted(np.flatnonzero(BREAKS[found.data]), found.starts)
     parted = np.append(False, (np.diff(marks) > 0) | (np.diff(found.rows) > 0))[: len(found)]
     ids = np.zeros(len(found) + int(parted.sum()), np.int64)
     ids[np.arange(len(found)) + np.cumsum(parted)] = spelled.indices.to_numpy() + 1

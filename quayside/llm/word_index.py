@@ -15,17 +15,17 @@ class _Order:
 
     def __init__(self, words: np.ndarray, depth: int):
         bits = int(words.max(initial=0)).bit_length()
-        ahead = [np.append(words[n:], np.zeros(n, words.dtype)).astype(np.int64) for n in range(depth)]
+        ahead = [np.append(words[n:], np.zeros(n, words.dtype)) for n in range(depth)]
         if bits * depth < 64:
-            key = ahead[0]
+            key = ahead[0].astype(np.int64)
             for following in ahead[1:]:
                 key = key << bits | following
-            self.suffixes = np.argsort(key, kind="stable")
+            self.suffixes = np.argsort(key, kind="stable").astype(np.int32)
         else:
-            self.suffixes = np.lexsort(ahead[::-1])
+            self.suffixes = np.lexsort(ahead[::-1]).astype(np.int32)
         self.before = words[self.suffixes - 1]
-        self.longer = np.empty(len(words), np.int64)
-        self.longer[np.argsort(self.before, kind="stable")] = np.arange(len(words))
+        self.longer = np.empty(len(words), np.int32)
+        self.longer[np.argsort(self.before, kind="stable")] = np.arange(len(words), dtype=np.int32)
 
     def extend(self, low: np.ndarray, mirrored: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
         """Every phrase with one more word (or break) in front: which phrase, the word, and its ``low``, ``mirrored`` and ``size``.
@@ -50,7 +50,7 @@ def phrase_counts(words: np.ndarray, counted: int, depth: int) -> list[tuple[np.
     its own. A phrase grows at its left and at its right end in turn, while its
     places in the index of the text and of the reversed text stay in step.
     """
-    words = np.append(words, 0)
+    words = np.append(words, 0).astype(np.int32)
     forward, backward = _Order(words, depth), _Order(words[::-1], depth)
     begun = np.append(0, np.cumsum(forward.suffixes < counted))
     size = np.bincount(words)
