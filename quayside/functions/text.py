@@ -16,8 +16,13 @@ def norm_email(c: Column) -> Column:
     return F.lower(strip_ws(c))
 
 
+def is_json(value: Column) -> Column:
+    """True when ``value`` is one complete JSON value of any kind, with nothing behind it; False for NULL."""
+    # Elements put behind the value count only if it does not close the array itself.
+    lengths = [F.json_array_length(F.concat(F.lit("["), value, F.lit(",0" * more + "]"))) for more in (1, 2)]
+    return F.coalesce((lengths[0] == 2) & (lengths[1] == 3), F.lit(False))
+
+
 def is_json_object(value: Column) -> Column:
-    """True when ``value`` is one complete JSON object, with nothing behind it."""
-    # The element put behind it is lost when the value closes the array itself.
-    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
-    return F.coalesce(F.json_object_keys(value).isNotNull() & alone, F.lit(False))
+    """True when ``value`` is one complete JSON object, with nothing behind it; False for NULL."""
+    return F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False)) & is_json(value)

@@ -35,6 +35,19 @@ def with_period(samples: DataFrame, period: str = "5 minutes") -> DataFrame:
         "period_start", F.window("ts", period).getField("start"))
 
 
+def partial_periods(samples: DataFrame) -> DataFrame:
+    """Per period and series the sum, count and maximum of the non-NULL values: what any of the statistics needs."""
+    return samples.groupBy(*KEYS).agg(F.sum("value").alias("total"), F.count("value").alias("samples"), F.max("value").alias("highest"))
+
+
+def merge_periods(partials: DataFrame) -> DataFrame:
+    """Per period and series the metric's fixed statistic, from the partial values of disjoint sets of samples."""
+    merged = partials.groupBy(*KEYS).agg(F.sum("total").alias("total"), F.sum("samples").alias("samples"), F.max("highest").alias("highest"))
+    stat = stat_of(F.col("metric"))
+    value = F.when(stat == "sum", F.col("total")).when(stat == "max", F.col("highest")).otherwise(F.try_divide("total", "samples"))
+    return merged.select(*KEYS, stat.alias("stat"), value.cast("double").alias("value"))
+
+
 def reduce_periods(samples: DataFrame) -> DataFrame:
     """Per period and series, the metric's fixed statistic over non-NULL values."""
     agg = samples.groupBy(*KEYS).agg(

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import is_json_object
-from .keyed_store import DELETED
+
+#: Marks a change that removes its row.
+DELETED = "_deleted"
 
 ROW = T.StructType([
     T.StructField("id", T.LongType()),
@@ -85,10 +87,25 @@ def table_changes(records: DataFrame, table: str = "todo", database: str = "test
     ).filter(F.col("id").isNotNull())
 
 
-def malformed_count(records: DataFrame) -> DataFrame:
-    """Count of non-NULL values that are not one JSON object, per topic."""
-    bad = records.filter(F.col("value").isNotNull() & ~is_json_object(F.col("value")))
-    return bad.groupBy("topic").agg(F.count(F.lit(1)).alias("malformed"))
+def current_rows(changes: DataFrame) -> DataFrame:
+    """The target table: per id the row of the greatest ``seq``, unless that change deleted it.
+
+    Changes may come in any order and more than once. A delete that shares its
+    ``seq`` with another change wins.
+    """
+    columns = [c for c in changes.columns if c != "id"]
+    latest = changes.groupBy("id").agg(F.max_by(F.struct(*columns), F.struct("seq", DELETED)).alias("row"))
+    return latest.select("id", "row.*").filter(~F.col(DELETED)).drop(DELETED)
+
+
+def malformed(records: DataFrame) -> DataFrame:
+    """Records whose value is neither NULL nor one JSON object."""
+    return records.filter(F.col("value").isNotNull() & ~is_json_object(F.col("value"))).select("topic", "partition", "offset", "value")
+
+
+def malformed_count(rejected: DataFrame) -> DataFrame:
+    """Malformed records per topic; a replayed one counts once."""
+    return rejected.dropDuplicates(["topic", "partition", "offset"]).groupBy("topic").agg(F.count(F.lit(1)).alias("malformed"))
 
 
 def row_versions(records: DataFrame, table: str = "todo", database: str = "test") -> DataFrame:
