@@ -12,7 +12,9 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from heapq import heappop, heappush
+from itertools import chain, combinations
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -28,9 +30,6 @@ CAPACITY = 2048
 SEPARATOR = 0
 #: Pieces packed together; a group wastes about one sequence, whatever the number of groups.
 GROUP = 20_000
-#: The local search of a group ends after so many sequences in a row from which nothing can be taken, or so many steps.
-PATIENCE = 60
-MOST_STEPS = 500
 TABLE_BITS = 20
 MOST_IDS = 8 << 20
 
@@ -175,64 +174,101 @@ def best_fit(lengths: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
     return owner
 
 
-def empty_by_exchange(lengths: np.ndarray, owner: np.ndarray, capacity: int = CAPACITY, patience: int = PATIENCE) -> np.ndarray:
-    """Local search from a packing: returns the sequence of each piece, with fewer sequences where possible.
+class Offers:
+    """For each total length of no, one or two pieces: the emptiest sequence that can give them away.
 
-    The emptiest sequence gives a piece away (a move), or gets a shorter piece or
-    two together shorter ones for it. Each step adds to a fuller sequence, so the
-    sum of squared fills grows and the search ends.
+    A sequence that gives ``total`` and gets a piece of ``size`` needs room for the difference, so
+    ``reach`` holds total and room together.
     """
-    owner = owner.copy()
-    fill = np.bincount(owner, lengths).astype(np.int64)
-    failed: set[int] = set()
-    steps = 0
-    while len(failed) < patience and steps < MOST_STEPS and capacity * np.count_nonzero(fill) - fill.sum() >= capacity:
-        order = [s for s in np.argsort(fill, kind="stable").tolist() if fill[s] and s not in failed]
-        if len(order) < 2:
-            break
-        source, before = order[0], steps
-        while fill[source] and _exchange(lengths, owner, fill, source, capacity):
-            steps += 1
-        if steps > before:
-            failed.clear()
-        if fill[source]:
-            failed.add(source)
-    return owner
 
+    def __init__(self, lengths: np.ndarray, owner: np.ndarray, capacity: int):
+        self.members: list[list[tuple[int, int]]] = [[] for _ in range(int(owner.max(initial=-1)) + 1)]
+        for piece, (size, sequence) in enumerate(zip(lengths.tolist(), owner.tolist())):
+            self.members[sequence].append((size, piece))
+        self.room = [capacity - sum(size for size, _ in pieces) for pieces in self.members]
+        self.given: list[dict[int, tuple]] = [{} for _ in self.members]
+        self.version = [0] * len(self.members)
+        self.heaps: list[list[tuple[int, int, int]]] = [[] for _ in range(capacity + 1)]
+        self.reach = np.full(capacity + 1, -1)
+
+    def add(self, sequence: int) -> None:
+        """Offer the pieces of a sequence; a full or an empty one has nothing to offer."""
+        room = self.room[sequence]
+        if not room or not self.members[sequence]:
+            return
+        # Pieces of equal length are the same here: two of each length are enough, and few lengths fit together.
+        few = _two_of_each(self.members[sequence])
+        totals = {a[0] + b[0]: (a, b) for a, b in combinations(few, 2)} | {p[0]: (p,) for p in few} | {0: ()}
+        self.given[sequence] = totals
+        for total in totals:
+            heappush(self.heaps[total], (-room, sequence, self.version[sequence]))
+            self.reach[total] = max(self.reach[total], total + room)
+
+    def withdraw(self, sequence: int) -> None:
+        self.version[sequence] += 1
+        for total in self.given[sequence]:
+            heap = self.heaps[total]
+            while heap and heap[0][2] != self.version[heap[0][1]]:
+                heappop(heap)
+            self.reach[total] = total - heap[0][0] if heap else -1
+        self.given[sequence] = {}
+
+    def emptiest(self) -> int | None:
+        return self.heaps[0][0][1] if self.heaps[0] else None
+
+    def take_from(self, source: int) -> bool:
+        """Make the exchange that takes most out of ``source``, which is not on offer; False if there is none."""
+        best = (0, None, 0)
+        for piece in filter(itemgetter(0), _two_of_each(self.members[source])):
+            fits = self.reach[: piece[0]] >= piece[0]
+            total = int(fits.argmax())
+            if fits[total] and piece[0] - total > best[0]:
+                best = piece[0] - total, piece, total
+        gain, piece, total = best
+        if not gain:
+            return False
+        target = self.heaps[total][0][1]
+        back = self.given[target][total]
+        self.withdraw(target)
+        self.members[source] = [p for p in self.members[source] if p != piece] + list(back)
+        self.members[target] = [p for p in self.members[target] if p not in back] + [piece]
+        self.room[source] += gain
+        self.room[target] -= gain
+        self.add(target)
+        return True
+
+
+def _two_of_each(pieces: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """At most two pieces of each length."""
+    pieces = sorted(pieces)
+    return [p for n, p in enumerate(pieces) if n < 2 or pieces[n - 2][0] != p[0]]
+
+
+def empty_by_exchange(lengths: np.ndarray, owner: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
+    """Local search from a packing: returns the sequence of each piece, with fewer sequences where possible.
 
-def _exchange(lengths: np.ndarray, owner: np.ndarray, fill: np.ndarray, source: int, capacity: int) -> bool:
-    """Make the step that takes most out of ``source``; False if there is none."""
-    room = np.where((fill > 0) & (fill >= fill[source]), capacity - fill, 0)
-    room[source] = 0
-    others = np.flatnonzero(room[owner] > 0)
-    if not len(others):
-        return False
-    others = others[np.argsort(owner[others], kind="stable")]
-    space = room[owner[others]]
-    near = np.flatnonzero(owner[others[1:]] == owner[others[:-1]])
-    pairs = lengths[others[near]] + lengths[others[near + 1]]
-    best = (0, None, ())
-    for i in np.flatnonzero(owner == source).tolist():
-        size = int(lengths[i])
-        if space.max() >= size:
-            k = int(np.where(space >= size, space, capacity + 1).argmin())
-            best = max(best, (size, -i, (others[k], ())), key=lambda x: x[0])
-        for given, members in ((lengths[others], others[:, None]), (pairs, np.stack([others[near], others[near + 1]], 1))):
-            if len(given):
-                gain = size - given
-                gain = np.where(gain <= (space if len(given) == len(space) and members.shape[1] == 1 else space[near]), gain, 0)
-                if gain[k := int(gain.argmax())] > best[0]:
-                    best = (int(gain[k]), -i, (members[k, 0], tuple(members[k].tolist())))
-    gain, i, step = best
-    if not gain:
-        return False
-    target = owner[step[0]]
-    owner[-i] = target
-    for j in step[1]:
-        owner[j] = source
-    fill[source] -= gain
-    fill[target] += gain
-    return True
+    From the emptiest sequence on, each gives pieces to fuller ones (a move), or gets a
+    shorter piece or two together shorter ones for them. Each step adds to a fuller
+    sequence, so the sum of squared fills grows and the search ends: when no exchange
+    is left, or when the pieces need all remaining sequences in any case.
+    """
+    offers, owner = Offers(lengths, owner, capacity), owner.copy()
+    spare = sum(map(bool, offers.members)) - -(-int(lengths.sum()) // capacity)
+    changed = True
+    while changed and spare:
+        changed = False
+        for sequence in range(len(offers.members)):
+            offers.add(sequence)
+        while spare and (source := offers.emptiest()) is not None:
+            offers.withdraw(source)
+            while offers.members[source] and offers.take_from(source):
+                changed = True
+            spare -= not offers.members[source]
+        for sequence in range(len(offers.members)):
+            offers.withdraw(sequence)
+    for sequence, pieces in enumerate(offers.members):
+        owner[[piece for _, piece in pieces]] = sequence
+    return owner
 
 
 def _pack(capacity: int):

@@ -38,15 +38,41 @@ def test_sequences_are_gapless_in_every_group(spark, monkeypatch):
     assert pk.pack(spark.createDataFrame([], "doc long, length long"), 64).collect() == []
 
 
+def fewest(lengths, capacity):
+    """The least possible number of sequences: for each set of pieces the fewest sequences and the least fill of the last."""
+    best = {0: (1, 0)}
+    for chosen in range(1, 1 << len(lengths)):
+        options = []
+        for i, size in enumerate(lengths):
+            if chosen >> i & 1:
+                count, fill = best[chosen ^ 1 << i]
+                options.append((count, fill + size) if fill + size <= capacity else (count + 1, size))
+        best[chosen] = min(options)
+    return best[(1 << len(lengths)) - 1][0]
+
+
+def test_small_packings_are_near_the_optimum():
+    rng, extra = np.random.default_rng(3), 0
+    for _ in range(150):
+        lengths = rng.integers(2, 12, 9)
+        first = pk.best_fit(lengths, 20)
+        owner = pk.empty_by_exchange(lengths, first, 20)
+        assert np.bincount(owner, lengths).max() <= 20
+        assert fewest(lengths.tolist(), 20) <= len(set(owner)) <= len(set(first))
+        extra += len(set(owner)) - fewest(lengths.tolist(), 20)
+    assert extra <= 3
+
+
 def test_exchanges_empty_sequences():
-    lengths = np.array([6, 4, 5, 3, 2, 5, 5])
-    assert len(set(pk.empty_by_exchange(lengths, np.array([0, 1, 2, 1, 0, 3, 4]), 10))) == 3
-    rng = np.random.default_rng(1)
-    lengths = rng.integers(500, 1100, 1500)
+    lengths = np.array([6, 4, 5, 3, 2, 5, 5, 0])
+    assert len(set(pk.empty_by_exchange(lengths, np.array([0, 1, 2, 1, 0, 3, 4, 4]), 10)[:7])) == 3
+    assert len(pk.empty_by_exchange(lengths[:0], lengths[:0])) == 0
+    lengths = np.random.default_rng(1).integers(500, 1100, 20_000)
     first = pk.best_fit(lengths)
     better = pk.empty_by_exchange(lengths, first)
     assert np.bincount(better, lengths).max() <= pk.CAPACITY
-    assert len(set(better)) < len(set(first))
+    assert len(set(first)) > 8_400 and len(set(better)) < 8_200
+    assert (np.bincount(better, lengths) ** 2).sum() > (np.bincount(first, lengths) ** 2).sum()
 
 
 def test_a_full_word_table_starts_anew(monkeypatch):
