@@ -4,9 +4,10 @@ A first pass counts in count-min sketches. It counts not every window but its
 anchor, the run of ANCHOR words in it with the smallest hash: equal windows
 have equal anchors, and neighbouring windows share theirs, so the sketch holds
 about a seventh of the windows. Each task sends its non-empty cells; merged,
-they overestimate the counts. The second pass groups only windows whose anchor
-is estimated to occur twice. None is lost: a full sketch lets more windows
-through, at the price of a larger shuffle.
+they overestimate the counts. Only the cells that count two or more are shared
+with the second pass, in a table as large as their number asks for. That pass
+groups only windows whose anchor is estimated to occur twice. None is lost: a
+full sketch lets more windows through, at the price of a larger shuffle.
 """
 
 from __future__ import annotations
@@ -19,15 +20,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import Pieces, covered, mix, slices, window_hashes, window_starts, words
-from quayside.llm.tables import texts
+from quayside.llm.tables import saved, texts
 
 WINDOW = 20
 ANCHOR = 8
 PLACE_BITS = np.uint64(26)
-#: The sketch has DEPTH rows of 2 ** (SHARD_BITS + CELL_BITS) cells, one bit a cell once merged: 32 MB, at any size of the input.
+#: The sketch has DEPTH rows of 2 ** (SHARD_BITS + CELL_BITS) cells, merged by shard; only those in use are ever sent.
 DEPTH = 2
-SHARD_BITS = 7
-CELL_BITS = 20
+SHARD_BITS = 9
+CELL_BITS = 23
+#: Of the cells that count two or more each task gets a table of so many bits a cell, and at most 2 ** MOST_BITS bits a row: 256 MB in all.
+BITS_PER_CELL = 8
+MOST_BITS = 30
 #: Anchors, or windows, that a task gathers before it sends them on.
 BLOCK = 1 << 20
 NO_ID = -(2**63)
@@ -61,8 +65,8 @@ def _count(size: int):
     def send(keys: np.ndarray) -> Iterator[pa.RecordBatch]:
         for row in range(DEPTH):
             own, counts = np.unique(cells(keys, row), return_counts=True)
-            own = (own | (counts > 1).astype(np.uint64) << np.uint64(31)).astype(np.uint32)
-            shards = (own & np.uint32((1 << 31) - 1)) >> np.uint32(CELL_BITS)
+            shards = own >> np.uint64(CELL_BITS)
+            own = (own & np.uint64((1 << CELL_BITS) - 1) | (counts > 1).astype(np.uint64) << np.uint64(31)).astype(np.uint32)
             cuts = np.flatnonzero(np.diff(shards)) + 1
             parts = np.split(own, cuts)
             yield pa.record_batch([pa.array([row << SHARD_BITS | int(shards[c]) for c in (0, *cuts)], pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["shard", "cells"])
@@ -85,33 +89,58 @@ def _count(size: int):
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of shards in order: which cells count two or more."""
+    """Of shards in order: the cells that count two or more."""
     shard, once, twice = None, None, None
-    schema = pa.schema([("shard", pa.int32()), ("bits", pa.binary())])
+    schema = pa.schema([("shard", pa.int32()), ("cells", pa.binary())])
     for batch in batches:
         for number, own in zip(batch.column("shard").to_pylist(), batch.column("cells")):
             if number != shard:
                 if shard is not None:
-                    yield pa.record_batch([[shard], [np.packbits(twice).tobytes()]], schema=schema)
+                    yield pa.record_batch([[shard], [np.flatnonzero(twice).astype(np.uint32).tobytes()]], schema=schema)
                 shard, once, twice = number, np.zeros(1 << CELL_BITS, bool), np.zeros(1 << CELL_BITS, bool)
             own = np.frombuffer(own.as_buffer(), np.uint32)
             cell = own & np.uint32((1 << CELL_BITS) - 1)
             twice[cell] |= once[cell] | (own >> np.uint32(31)).astype(bool)
             once[cell] = True
     if shard is not None:
-        yield pa.record_batch([[shard], [np.packbits(twice).tobytes()]], schema=schema)
+        yield pa.record_batch([[shard], [np.flatnonzero(twice).astype(np.uint32).tobytes()]], schema=schema)
+
+
+def _table(bits: int):
+    """Each shard's cells as a table of ``2 ** bits`` bits, by the first bits of the cell."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, own in zip(batch.column("shard").to_pylist(), batch.column("cells")):
+                marked = np.zeros(1 << bits, bool)
+                marked[np.frombuffer(own.as_buffer(), np.uint32) >> np.uint32(CELL_BITS - bits)] = True
+                yield pa.record_batch([pa.array([shard], pa.int32()), pa.array([np.packbits(marked).tobytes()], pa.binary())], ["shard", "bits"])
+
+    return run
 
 
 def sketch(rows: DataFrame, size: int) -> np.ndarray:
-    """Packed bits, by row and cell: whether the cell counts two anchors or more."""
+    """Packed bits, by row and the first bits of the cell: whether such a cell counts two anchors or more."""
     sent = rows.mapInArrow(_count(size), "shard int, cells binary")
-    merged = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_merge, "shard int, bits binary")
-    bits = np.zeros((DEPTH << SHARD_BITS, (1 << CELL_BITS) // 8), np.uint8)
-    for row in merged.toLocalIterator():
+    merged = saved(sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_merge, "shard int, cells binary"))
+    repeated = (merged.agg(F.sum(F.octet_length("cells"))).first()[0] or 0) // 4 // DEPTH
+    width = min(MOST_BITS - SHARD_BITS, CELL_BITS, max(3, (BITS_PER_CELL * repeated >> SHARD_BITS).bit_length()))
+    bits = np.zeros((DEPTH << SHARD_BITS, (1 << width) // 8), np.uint8)
+    for row in merged.mapInArrow(_table(width), "shard int, bits binary").toLocalIterator():
         bits[row["shard"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.reshape(DEPTH, -1)
 
 
+def estimated(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each anchor is estimated to occur twice or more."""
+    often = np.ones(len(keys), bool)
+    left_out = np.uint64(SHARD_BITS + CELL_BITS + 1 - (8 * bits.shape[1]).bit_length())
+    for row in range(DEPTH):
+        cell = cells(keys, row) >> left_out
+        often &= (bits[row][cell >> np.uint64(3)] >> (np.uint8(7) - (cell & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+    return often
+
+
 def _repeats(shared, size: int):
     """Windows estimated to be repeated, once a block (length 0); and as runs (check null) what a block itself has twice."""
     schema = pa.schema([("key", pa.int64()), ("check", pa.int64()), ("doc", pa.int64()), ("mark", pa.int64()), ("start", pa.int32()), ("length", pa.int32())])
@@ -142,11 +171,7 @@ def _repeats(shared, size: int):
                 hashes, at, places, runs = _anchored(found, size)
                 if len(at):
                     step = np.flatnonzero(np.diff(places, prepend=-1))
-                    own, often = runs[places[step]], np.ones(len(step), bool)
-                    for row in range(DEPTH):
-                        cell = cells(own, row)
-                        often &= (bits[row][cell >> np.uint64(3)] >> (np.uint8(7) - (cell & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
-                    at = at[np.repeat(often, np.diff(np.append(step, len(at))))]
+                    at = at[np.repeat(estimated(bits, runs[places[step]]), np.diff(np.append(step, len(at))))]
                 if len(at):
                     rows = np.searchsorted(found.first, at, side="right") - 1
                     owners = part.column("doc").to_numpy()[rows], part.column("mark").to_numpy()[rows]

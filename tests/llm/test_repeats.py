@@ -3,6 +3,9 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 import corpus_pipeline
 from quayside.llm import repeated_lines as rl
 from quayside.llm import repeated_windows as rw
@@ -40,6 +43,25 @@ def test_repeated_windows_equal_plain_search(spark, monkeypatch):
     assert sum(w[1] for w in want.values()) > 500
 
 
+def test_the_sketch_lets_few_single_windows_through(spark, monkeypatch):
+    """A table as large as the repeated anchors ask for; one of fixed small size still loses no repeat."""
+    rng = random.Random(5)
+    passage = " ".join(f"p{n}" for n in range(40))
+    rows = [(n, " ".join(f"w{rng.random()}" for _ in range(400)) + " " + (passage if n % 10 == 0 else "")) for n in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = rw.words(pa.array([text for _, text in rows]))
+    _, at, places, runs = rw._anchored(found, 20)
+    keys = runs[np.unique(places)]
+    bits = rw.sketch(docs.selectExpr("doc_id as doc", "text"), 20)
+    often = rw.estimated(bits, keys)
+    repeated = np.isin(keys, [k for k, n in Counter(keys.tolist()).items() if n > 1])
+    assert often[repeated].all() and often[~repeated].mean() < 0.05
+    want = plain_windows(rows)
+    monkeypatch.setattr(rw, "MOST_BITS", rw.SHARD_BITS + 3)
+    got = {r["doc"]: (r["n_words"], r["n_removed"], r["text"]) for r in rw.remove_repeated_windows(docs).collect()}
+    assert got == want and sum(w[1] for w in want.values()) == 29 * 40
+
+
 def test_equal_rows_are_one_document_and_a_missing_id_comes_first(spark):
     text = " ".join(f"w{n}" for n in range(30))
     docs = spark.createDataFrame([(1, text), (1, text), (None, "x " + text), (0, "y")], "doc_id long, text string")
