@@ -57,7 +57,7 @@ def drop_lines(files: DataFrame, pattern: str) -> DataFrame:
 def transcode(files: DataFrame, charset: str, line_end: str = "\r\n") -> DataFrame:
     """Decode files from ``charset``; returns ``file_path, lines`` (array) and the UTF-8 ``body``."""
     text = decoded(F.col("body"), charset)
-    per_file = files.select("file_path", text.alias("text"), F.split(text, "\r?\n", -1).alias("lines"))
+    per_file = spread(files).select("file_path", text.alias("text"), F.split(text, "\r?\n", -1).alias("lines"))
     per_file = per_file.withColumn(
         "lines",
         F.when(F.get(F.col("lines"), F.size("lines") - 1) == "", F.slice("lines", 1, F.size("lines") - 1)).otherwise(F.col("lines")),

@@ -57,11 +57,16 @@ def dump_json_lines(lines: DataFrame, path: str, target_bytes: int) -> int:
 # --- snapshots --------------------------------------------------------------
 
 SNAPSHOT_BUCKETS = 32
+# A NULL keeps its place in the text, so moving a value between columns changes the hash; times keep their microseconds.
+ROW_TEXT = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    # Written out as JSON, a NULL keeps its place, so moving a value between columns changes the hash.
-    row_hash = F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}))
+    row_hash = F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in df.columns]), ROW_TEXT))
     return df.withColumn("_row_hash", row_hash).withColumn("_bucket", F.pmod("_row_hash", F.lit(buckets)).cast("int"))
 
 

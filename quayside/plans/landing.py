@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,7 +182,10 @@ def connections_reimport(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def customer_order_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, table: str = "landed_orders") -> DataFrame:
-    """Each customer's profile with their orders; the merged orders stay in the catalog as ``table``."""
+    """Each customer's profile with their orders; the merged orders stay in the catalog as ``table``.
+
+    Every run adds ``exports/<UTC time>/customer_orders.csv`` and leaves earlier reports alone.
+    """
     out = work_dir(spark, "customer_order_report", out_dir)
     files = landing(spark, tables_dir)
     rows, _ = fo.merge_csv_folders(under(files, "orders/"), ORDER_COLUMNS)
@@ -188,7 +193,7 @@ def customer_order_report(spark: SparkSession, tables_dir: str, out_dir: str | N
     orders = catalog_sink(rows, table, f"{out}/orders", partition_by=["folder"])
     parquet_sink(fo.orders_per_customer(orders, _kv_customers(files)), f"{out}/report")
     report = spark.read.parquet(f"{out}/report")
-    named_csv_sink(report.orderBy("customerid"), f"{out}/customer_orders.csv")
+    named_csv_sink(report.orderBy("customerid"), f"{out}/exports/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}/customer_orders.csv")
     return report
 
 

@@ -37,6 +37,12 @@ def test_a_value_moved_between_columns_changes_the_fingerprint(spark):
     assert fingerprints(one, 1).collect() != fingerprints(other, 1).collect()
 
 
+def test_a_microsecond_changes_the_fingerprint(spark):
+    one, other = (spark.sql(f"select timestamp'2026-03-05 01:00:00.123{n}' as t, timestamp_ntz'2026-03-05 01:00:00.5{m}' as u") for n, m in ((456, 1), (999, 1)))
+    third = spark.sql("select timestamp'2026-03-05 01:00:00.123456' as t, timestamp_ntz'2026-03-05 01:00:00.500001' as u")
+    assert len({fingerprints(df, 1).first()["fingerprint"] for df in (one, other, third)}) == 3
+
+
 def test_text_behind_an_object_is_not_json(spark):
     values = ['{"a":1}', ' {"a":{}} ', '{"a":1} xyz', '{"a":1},{"b":2}', "[1]", "", '{"a":', None]
     rows = spark.createDataFrame([(v,) for v in values], "value string").select(is_json_object(F.col("value"))).collect()

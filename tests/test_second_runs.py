@@ -1,6 +1,8 @@
 """Jobs run a second time over what the first run left."""
 
 import datetime as dt
+import glob
+import os
 
 from quayside.operators.migrate import archive_aged_days
 from quayside.plans import landing, streams
@@ -14,6 +16,14 @@ def test_second_poll_pulls_nothing(spark, scratch):
     assert streams.todo_incremental_poll(spark, tables("sf0.001"), scratch).count() == 0
 
 
+def test_each_order_report_is_a_file_of_its_own(spark, scratch):
+    for runs in (1, 2):
+        report = landing.customer_order_report(spark, tables("sf0.001"), scratch, table="orders_reported_twice")
+        files = glob.glob(f"{scratch}/exports/*")
+        assert len(files) == runs and all("customer_orders.csv" in os.listdir(f) for f in files)
+        assert spark.read.option("header", "true").csv(max(files)).count() == report.count() > 0
+
+
 def test_days_are_archived_once(spark, scratch):
     day = dt.date(2026, 3, 1)
     log = spark.createDataFrame([(1, day), (2, day), (3, day + dt.timedelta(1)), (4, day + dt.timedelta(2))], "n int, day date")
