@@ -21,30 +21,42 @@ LEAST_PERCENT = 50
 MOST_PERCENT = 95
 #: Components are compared as whole numbers, floor(SCALE * x), so that scores are exact (below 2**53) and the same on every machine.
 SCALE = 256
-#: Candidates in a tree, and anchors that search it in one task.
-SHARD = 1 << 13
+#: Candidates in a tree, anchors that search it in one task, and those that search it together.
+SHARD = 1 << 14
 BLOCK = 1 << 13
+TOGETHER = 512
 
 
 def _matrix(table: pa.Table, size: int) -> np.ndarray:
     return np.floor(table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64) * SCALE).reshape(-1, size)
 
 
-def _results(rows: list[tuple]) -> pa.Table:
-    return pa.table({name: pa.array([r[n] for r in rows], pa.int64()) for n, name in enumerate(("anchor", "positive", "positive_score", "found", "score"))})
+def _results(*columns) -> pa.Table:
+    names = ("anchor", "positive", "positive_score", "found", "score")
+    return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(names, columns or [[]] * len(names))})
+
+
+def _found(anchors: pa.Table, candidates: pa.Table, lows: np.ndarray, highs: np.ndarray, count: int, column: str) -> tuple[np.ndarray, ...]:
+    """Anchor, window, id and score of the first ``count`` candidates in each window that differ from the anchor in ``column``."""
+    size = len(candidates.column("vector")[0])
+    tree, queries, ids = CoverTree(_matrix(candidates, size)), _matrix(anchors, size), candidates.column("vec").to_numpy()
+    own, values = (np.array(table.column(column).to_pylist()) for table in (anchors, candidates))
+    parts = []
+    for begin in range(0, len(queries), TOGETHER):
+        some = slice(begin, begin + TOGETHER)
+        slots, scores, places = tree.search_all(queries[some], lows[some], highs[some], count, own[some], values, ids)
+        parts.append((begin + slots // lows.shape[1], slots % lows.shape[1], ids[places], scores.astype(np.int64)))
+    return tuple(np.concatenate(part) for part in zip(*parts))
 
 
 def _positives(count: int):
     def run(anchors: pa.Table, candidates: pa.Table) -> pa.Table:
         if not len(anchors) or not len(candidates):
-            return _results([])
-        size = len(candidates.column("vector")[0])
-        tree, ids, rows = CoverTree(_matrix(candidates, size)), candidates.column("vec").to_numpy(), []
-        everything = np.array([-np.inf]), np.array([np.inf])
-        for anchor, query in zip(anchors.column("vec").to_pylist(), _matrix(anchors, size)):
-            ((scores, places),) = tree.search(query, *everything, count, ids != anchor, ids)
-            rows += [(anchor, None, None, int(ids[p]), int(s)) for s, p in zip(scores, places)]
-        return _results(rows)
+            return _results()
+        everything = np.full((len(anchors), 1), np.inf)
+        anchor, _, found, scores = _found(anchors, candidates, -everything, everything, count, "vec")
+        nothing = pa.nulls(len(anchor), pa.int64())
+        return _results(anchors.column("vec").to_numpy()[anchor], nothing, nothing, found, scores)
 
     return run
 
@@ -52,15 +64,16 @@ def _positives(count: int):
 def _negatives(count: int, least: int, most: int):
     def run(anchors: pa.Table, candidates: pa.Table) -> pa.Table:
         if not len(anchors) or not len(candidates):
-            return _results([])
-        size = len(candidates.column("vector")[0])
-        tree, ids, labels, rows = CoverTree(_matrix(candidates, size)), candidates.column("vec").to_numpy(), np.array(candidates.column("label").to_pylist()), []
-        for anchor, query in zip(anchors.select(["vec", "label", "positives"]).to_pylist(), _matrix(anchors, size)):
-            bars = np.array([p["score"] for p in anchor["positives"]])
-            windows = tree.search(query, -(-bars * least // 100), bars * most // 100, count, labels != anchor["label"], ids)
-            for positive, (scores, places) in zip(anchor["positives"], windows):
-                rows += [(anchor["vec"], positive["vec"], positive["score"], int(ids[p]), int(s)) for s, p in zip(scores, places)]
-        return _results(rows)
+            return _results()
+        positives = anchors.column("positives").to_pylist()
+        # An anchor with fewer positives than others has empty windows for the rest.
+        shape = len(anchors), max(map(len, positives))
+        ids, bars, lows, highs = np.zeros(shape, np.int64), np.zeros(shape, np.int64), np.full(shape, np.inf), np.full(shape, -np.inf)
+        for n, row in enumerate(positives):
+            ids[n, : len(row)], bars[n, : len(row)] = [p["vec"] for p in row], [p["score"] for p in row]
+            lows[n, : len(row)], highs[n, : len(row)] = -(-bars[n, : len(row)] * least // 100), bars[n, : len(row)] * most // 100
+        anchor, window, found, scores = _found(anchors, candidates, lows, highs, count, "label")
+        return _results(anchors.column("vec").to_numpy()[anchor], ids[anchor, window], bars[anchor, window], found, scores)
 
     return run
 

@@ -60,3 +60,22 @@ def test_a_tree_skips_most_rows_of_clustered_vectors():
     ((found, places),) = tree.search(rows[7], np.array([-np.inf]), np.array([np.inf]), 5, ids >= 0, ids)
     assert found.tolist() == np.sort(scores)[::-1][:5].tolist() and (scores[places] == found).all()
     assert Watched.read < len(rows) / 10
+
+
+def test_a_tree_answers_many_queries_with_few_calls():
+    rng = np.random.default_rng(2)
+    rows = np.floor(256 * rng.standard_normal((3000, 32)))
+    tree, ids = ct.CoverTree(rows), np.arange(3000)
+    products = []
+
+    class Watched(np.ndarray):
+        def __getitem__(self, at):
+            products.append(np.size(at))
+            return np.asarray(self)[at]
+
+    tree.rows = rows.view(Watched)
+    slots, scores, _ = tree.search_all(rows[:500], np.full((500, 1), -np.inf), np.full((500, 1), np.inf), 5, ids[:500], ids, ids)
+    want = rows[:500] @ rows.T
+    want[np.arange(500), np.arange(500)] = -np.inf
+    assert scores.reshape(500, 5).tolist() == np.sort(want, axis=1)[:, :-6:-1].tolist() and len(slots) == 2500
+    assert len(products) < 50
