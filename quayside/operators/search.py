@@ -12,8 +12,12 @@ runs before and after the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import heapq
 import math
+from collections import Counter, deque
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +29,7 @@ K1 = 1.2
 B = 0.75
 # A frequent-items summary of n items misses a count by at most this share of all rows, divided by n.
 SUMMARY_ERROR = 3.5
+ANSWER = pa.schema({"request_id": pa.string(), "user_name": pa.string(), "rank": pa.int32(), "name": pa.string(), "hits": pa.int64()})
 # Postings rows (about 50 bytes each) up to which the index is shipped whole to every task.
 BROADCAST_POSTINGS_ROWS = 2_000_000
 
@@ -169,36 +174,59 @@ def recent_top_items(log: DataFrame, as_of, lookback_hours: float = 3, k: int =
         "user_name", F.col("rank").cast("int").alias("rank"), "name", "hits")
 
 
+def _running_top(span: int, k: int):
+    """Answers requests from rows in order of user, period and time (``at``): counts names over the last ``span`` while the rows pass by."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, recent, hits = None, deque(), Counter()
+        for batch in batches:
+            answers = []
+            for user, period, at, name, n, request in zip(*(column.to_pylist() for column in batch.columns)):
+                if group != (user, period):
+                    group, recent, hits = (user, period), deque(), Counter()
+                while recent and recent[0][0] < at - span:
+                    _, old, less = recent.popleft()
+                    hits[old] -= less
+                    if not hits[old]:
+                        del hits[old]
+                if n is not None:
+                    recent.append((at, name, n))
+                    hits[name] += n
+                else:
+                    best = heapq.nsmallest(k, hits.items(), key=lambda hit: (-hit[1], hit[0]))
+                    answers += [(request, user, rank, *hit) for rank, hit in enumerate(best, 1)]
+            columns = zip(*answers) if answers else [[]] * len(ANSWER)
+            yield pa.record_batch([pa.array(values, kind) for values, kind in zip(columns, ANSWER.types)], schema=ANSWER)
+
+    return run
+
+
 def rank_list(requests: DataFrame, log: DataFrame, lookback_hours: int = 3, k: int = 10) -> DataFrame:
     """Per rank-list request at time t: the user's k most found names in ``[t - lookback, t)``.
 
-    A name's hits are the difference of its running count at the two ends of that
-    time. So a request meets each name that the user found lately once, however often it was found.
+    Finds and requests of a user are read together in order of time, one period of
+    ``lookback_hours`` after the other, so that no request is joined with the names found before it.
     """
-    lookback = F.expr(f"INTERVAL {lookback_hours} HOURS")
+    span = lookback_hours * 3_600_000_000
+    keys = ["user_name", "period"]
+
+    def period(at: str) -> Column:
+        return F.floor(F.col(at) / span)
+
     asked = (
         requests.filter((F.col("action") == "rank-list") & F.col("q").isNotNull())
         .dropDuplicates(["request_id"])
-        .select("request_id", F.col("q").alias("user_name"), F.col("ts").alias("t"))
+        .select("request_id", F.col("q").alias("user_name"), F.unix_micros("ts").alias("at"))
+        .withColumn("period", period("at"))
     )
-
-    def period(ts):
-        return F.floor(F.unix_micros(ts) / (lookback_hours * 3_600_000_000))
-
-    found = log.filter(F.col("user_name").isNotNull() & F.col("name").isNotNull()).groupBy("user_name", "name", "ts").agg(F.count("*").alias("n"))
+    found = log.filter(F.col("user_name").isNotNull() & F.col("name").isNotNull()).groupBy(
+        "user_name", "name", F.unix_micros("ts").alias("at")).agg(F.count("*").alias("n"))
     # The lookback reaches into the request's own period and the one before.
-    lately = found.select("user_name", "name", F.explode(F.array(period("ts"), period("ts") + 1)).alias("period")).distinct()
-    pairs = asked.withColumn("period", period("t")).join(lately, ["user_name", "period"])
-    ends = pairs.select("request_id", "user_name", "name", F.explode(F.array(
-        F.struct(F.col("t").alias("ts"), F.lit(1).alias("sign")), F.struct((F.col("t") - lookback).alias("ts"), F.lit(-1).alias("sign")))).alias("end"))
-    points = found.unionByName(ends.select("request_id", "user_name", "name", "end.*"), allowMissingColumns=True)
+    lately = found.withColumn("period", F.explode(F.array(period("at"), period("at") + 1))).join(asked.select(*keys).distinct(), keys, "left_semi")
+    rows = lately.unionByName(asked, allowMissingColumns=True).select(*keys, "at", "name", "n", "request_id")
     # At equal times a request comes first: it counts what was found before.
-    before = Window.partitionBy("user_name", "name").orderBy("ts", F.desc_nulls_last("sign")).rowsBetween(Window.unboundedPreceding, 0)
-    counted = points.withColumn("running", F.coalesce(F.sum("n").over(before), F.lit(0))).filter(F.col("sign").isNotNull())
-    hits = counted.groupBy("request_id", "user_name", "name").agg(F.sum(F.col("sign") * F.col("running")).alias("hits")).filter(F.col("hits") > 0)
-    w = Window.partitionBy("request_id").orderBy(F.col("hits").desc(), F.col("name").asc())
-    return hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
-        "request_id", "user_name", F.col("rank").cast("int").alias("rank"), "name", "hits")
+    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, "at", F.asc_nulls_first("n"))
+    return in_order.mapInArrow(_running_top(span, k), "request_id string, user_name string, rank int, name string, hits long")
 
 
 def terms_count(log: DataFrame, k: int = 10) -> DataFrame:
