@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.analysis import Analyzer
+from ..session import stored
 from .search_index import index_entries
-from .top_hits import top_hits
+from .top_hits import match_counts, top_hits
 
 K1 = 1.2
 B = 0.75
@@ -265,17 +266,14 @@ def term_doc_count(postings: DataFrame) -> DataFrame:
 
 def hits_per_query(queries: DataFrame, docs: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Per distinct query text with a hit: ``hits``, the documents holding any of its terms, and ``top``, the id ranked first."""
-    postings, lengths = build_postings(docs, "name", analyzer)
-    n, avgdl, rows = corpus_stats(lengths)
-    scored = score(query_terms(queries.select("query").distinct(), analyzer), postings, n, avgdl, postings_rows=rows)
-    return scored.groupBy("query").agg(
-        F.count(F.lit(1)).alias("hits"), F.min_by("doc_id", F.struct(-F.round("score", 6), F.col("doc_id"))).alias("top"))
+    entries, terms = stored(index_entries(docs, "name", analyzer)), stored(query_terms(queries.select("query").distinct(), analyzer))
+    return match_counts(terms, entries).join(top_hits(terms, entries, 1).select("query", F.col("doc_id").alias("top")), "query")
 
 
 def synonym_impact(requests: DataFrame, docs: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Hits and top product of each search text with the synonym rules and without any; dictionary words stay."""
-    texts = search_requests(requests).filter(F.col("search_word") != "").groupBy(F.col("search_word").alias("query")).agg(
-        F.count(F.lit(1)).alias("searches"))
+    texts = stored(search_requests(requests).filter(F.col("search_word") != "").groupBy(F.col("search_word").alias("query")).agg(
+        F.count(F.lit(1)).alias("searches")))
     ruled = hits_per_query(texts, docs, analyzer).select("query", F.col("hits").alias("hits_with"), F.col("top").alias("top_with"))
     plain = hits_per_query(texts, docs, Analyzer(words=analyzer.words)).select(
         "query", F.col("hits").alias("hits_without"), F.col("top").alias("top_without"))

@@ -16,6 +16,9 @@ from ..session import stored
 K1 = 1.2
 B = 0.75
 DIGITS = 6
+# Pairs of a query and a profile that one slice of a frequent term makes, and how many such slices one task takes at most on average.
+SLICE_PAIRS = 1 << 18
+TASK_SLICES = 4
 
 
 def _weight(tf: Column, dl: Column, mean: float) -> Column:
@@ -30,33 +33,60 @@ def profiles(entries: DataFrame, k: int) -> DataFrame:
     return placed.withColumn("profile", F.first("doc_id").over(same)).select("profile", "place", "doc_id", "terms", "dl")
 
 
+def paired(asking: DataFrame, lists: DataFrame) -> DataFrame:
+    """Join queries with the profiles that hold their ``term``. A frequent term is dealt to several slices of its list, so that tasks stay small however many pairs there are."""
+    counts = asking.groupBy("term").agg(F.count("*").alias("asked_by")).join(lists.groupBy("term").agg(F.count("*").alias("held_by")), "term")
+    counts = stored(counts.select("term", (F.col("asked_by") * F.col("held_by")).alias("pairs")))
+    total = counts.agg(F.sum("pairs")).first()[0] or 0
+    tasks = max(int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // (SLICE_PAIRS * TASK_SLICES))
+    slices = counts.select("term", F.ceil(F.col("pairs") / SLICE_PAIRS).cast("int").alias("slices"))
+    wanted = asking.join(slices, "term").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
+    held = lists.join(slices, "term").withColumn("slice", F.pmod(F.xxhash64("profile"), "slices").cast("int")).drop("slices")
+    return wanted.repartition(tasks, "term", "slice").join(held.repartition(tasks, "term", "slice"), ["term", "slice"]).drop("slice")
+
+
+def match_counts(query_terms: DataFrame, entries: DataFrame) -> DataFrame:
+    """``query, hits``: the number of documents that hold any of a query's terms; queries without a hit have no row.
+
+    The documents of a query's most frequent term are known from that term's count.
+    Of its other terms, only documents without an earlier one are added. Documents with the same terms count together.
+    """
+    same = entries.groupBy(F.col("terms.term").alias("terms")).agg(F.count("*").alias("documents"), F.min("doc_id").alias("profile"))
+    lists = stored(same.select("profile", "documents", "terms", F.explode("terms").alias("term")))
+    counts = lists.groupBy("term").agg(F.sum("documents").alias("df"))
+    asked = stored(query_terms.join(counts, "term").groupBy("query").agg(F.sort_array(F.collect_list(F.struct("df", "term")), asc=False).alias("asked")))
+    later = asked.select("asked").distinct().select("asked", F.posexplode("asked").alias("place", "one")).filter("place > 0").select(
+        "asked", F.expr("slice(asked.term, 1, place)").alias("earlier"), F.col("one.term").alias("term"))
+    more = paired(later, lists).filter(~F.arrays_overlap("terms", "earlier")).groupBy("asked").agg(F.sum("documents").alias("more"))
+    return asked.join(more, "asked", "left").select("query", (F.get("asked.df", F.lit(0)) + F.coalesce("more", F.lit(0))).alias("hits"))
+
+
 def top_hits(query_terms: DataFrame, entries: DataFrame, k: int) -> DataFrame:
     """``query, rank, doc_id, score``: up to ``k`` documents per query that hold any of its terms.
 
     ``query_terms`` has distinct ``query, term``; ``entries`` are the rows of the
     search index. Scores are rounded to six decimals; ties go by document id.
     """
-    parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = entries.agg(F.count("*").alias("n"), F.avg("dl").alias("mean")).first()
     n, mean = size["n"], size["mean"] or 1.0
-    members = profiles(entries, k)
+    members = profiles(entries.filter(F.size("terms") > 0), k)
     # Each profile once, with the weight of each of its terms and the number of its documents (k at most).
     weighed = F.map_from_entries(F.transform("terms", lambda t: F.struct(t["term"], _weight(t["tf"], F.col("dl"), mean))))
     held = members.groupBy("profile").agg(F.max("place").alias("size"))
     rows = members.filter("place = 1").join(held, "profile").select("profile", "size", weighed.alias("weights"))
-    lists = rows.select("profile", "size", "weights", F.explode("weights").alias("term", "weight"))
+    lists = stored(rows.select("profile", "size", "weights", F.explode("weights").alias("term", "weight")))
 
     counts = entries.select(F.explode("terms.term").alias("term")).groupBy("term").agg(F.count("*").alias("df"))
     idf = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
     strength = lists.groupBy("term").agg(F.max("weight").alias("most")).join(counts, "term").select("term", idf.alias("idf"), (idf * F.col("most")).alias("most"))
 
     # Queries with the same terms are answered together; their terms are in order of strength.
-    terms = query_terms.join(strength, "term").groupBy("query").agg(F.sort_array(F.collect_list(F.struct("most", "term", "idf")), asc=False).alias("asked"))
+    terms = stored(query_terms.join(strength, "term").groupBy("query").agg(F.sort_array(F.collect_list(F.struct("most", "term", "idf")), asc=False).alias("asked")))
     asked = terms.groupBy("asked").agg(F.min("query").alias("set"))
 
     def scored(wanted: DataFrame) -> DataFrame:
         """Scores of the profiles found by ``wanted`` terms; each is taken by the strongest wanted term that it holds."""
-        pairs = wanted.repartition(parts, "set").withColumn("term", F.explode("by")).join(lists.drop("weight"), "term")
+        pairs = paired(wanted.withColumn("term", F.explode("by")), lists.drop("weight"))
         first = F.get(F.filter("asked.term", lambda t: F.map_contains_key("weights", t)), 0)
         score = F.aggregate("asked", F.lit(0.0), lambda total, q: total + q["idf"] * F.coalesce(F.try_element_at("weights", q["term"]), F.lit(0.0)))
         return pairs.filter(first == F.col("term")).select("set", "profile", "size", F.round(score, DIGITS).alias("score"))

@@ -1,8 +1,24 @@
 """Search jobs where a few terms or one user make most pairs of queries and documents."""
 
 import datetime as dt
+import random
 
 from quayside.operators import search as se
+from quayside.operators import top_hits as th
+
+
+def test_match_counts_with_frequent_terms_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(th, "SLICE_PAIRS", 20)
+    rng = random.Random(3)
+    docs = {f"d{n:03}": sorted({rng.choice("aaabbcdefg") for _ in range(rng.randint(0, 4))}) for n in range(300)}
+    queries = {f"q{n}": {rng.choice("aabcdefgxy") for _ in range(rng.randint(1, 4))} for n in range(60)} | {"none": {"x", "y"}}
+    entries = spark.createDataFrame([(d, [(t, 1) for t in held], len(held)) for d, held in docs.items()], "doc_id string, terms array<struct<term: string, tf: bigint>>, dl long")
+    asked = spark.createDataFrame([(q, t) for q, terms in queries.items() for t in terms], "query string, term string")
+    want = {q: sum(1 for held in docs.values() if terms & set(held)) for q, terms in queries.items()}
+    assert {r["query"]: r["hits"] for r in th.match_counts(asked, entries).collect()} == {q: n for q, n in want.items() if n}
+    ranked = {k: {(r["query"], r["rank"], r["doc_id"], r["score"]) for r in th.top_hits(asked, entries, k).collect()} for k in (1, 400)}
+    assert {q for q, *_ in ranked[1]} == {q for q, n in want.items() if n} and len(ranked[400]) == sum(want.values())
+    assert ranked[1] == {r for r in ranked[400] if r[1] == 1}
 
 
 def test_rank_lists_join_no_request_with_the_names_before_it(spark):
