@@ -122,6 +122,15 @@ def top_k(scored: DataFrame, k: int, query_col: str = "query", id_col: str = "do
     return rounded.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
+def asked_entries(texts: DataFrame, query_terms: DataFrame) -> DataFrame:
+    """Index rows ``doc_id, terms, dl`` of ``doc_id, toks``, with only those terms that a query asks for."""
+    held = texts.select("doc_id", F.explode("toks").alias("term")).join(query_terms.select("term").distinct(), "term", "left_semi")
+    counted = held.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf")).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("term", "tf"))).alias("terms"))
+    return texts.select("doc_id", F.size("toks").cast("long").alias("dl")).join(counted, "doc_id", "left").select(
+        "doc_id", F.coalesce("terms", F.expr("cast(array() as array<struct<term: string, tf: bigint>>)")).alias("terms"), "dl")
+
+
 def search_text(q: Column) -> Column:
     """Text of a ``text/user`` query: everything before the last slash (all of ``q`` without one)."""
     return F.when(q.contains("/"), F.regexp_extract(q, r"(?s)^(.*)/[^/]*\z", 1)).otherwise(q)

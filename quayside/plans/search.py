@@ -11,6 +11,7 @@ from ..functions.analysis import Analyzer, load_analyzer, plain_tokens
 from ..operators import search as se
 from ..operators import search_index as si
 from ..operators.files import bulk_pairs, json_text
+from ..operators.top_hits import top_hits
 from ..session import checkpoint_root, path_exists, prepare, read_table, stored, work_dir
 from ..sinks import parquet_sink
 
@@ -197,35 +198,22 @@ MOVIE_FIELDS = ["title", "plot", "actors", "directors"]
 
 
 def movie_search(movies: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best movies of every actor name. A movie among them is also among the ``k`` best of the field that it scores best in."""
     def tokens_of(field: str, dtype: str):
         if dtype.startswith("array"):
             return F.flatten(F.transform(F.coalesce(F.col(field), F.array().cast("array<string>")), plain_tokens))
         return F.coalesce(plain_tokens(F.col(field)), F.array().cast("array<string>"))
 
     types = dict(movies.dtypes)
-    per_field = None
-    for f in MOVIE_FIELDS:
-        part = movies.select(F.col("id").alias("doc_id"), F.lit(f).alias("field"), tokens_of(f, types[f]).alias("toks"))
-        per_field = part if per_field is None else per_field.unionByName(part)
-    per_field = per_field.filter(F.size("toks") > 0).withColumn("dl", F.size("toks").cast("bigint"))
-    stats = {r["field"]: (int(r["n"]), float(r["avgdl"])) for r in
-             per_field.groupBy("field").agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).collect()}
-    postings = per_field.select("doc_id", "field", "dl", F.explode("toks").alias("term")).groupBy(
-        "doc_id", "field", "term").agg(F.count(F.lit(1)).cast("bigint").alias("tf"), F.first("dl").alias("dl"))
-    dfs = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     queries = movies.select(F.explode("actors").alias("a")).select(F.trim("a").alias("query")).filter(
         F.col("query").isNotNull() & (F.col("query") != "")).distinct()
-    qterms = queries.select("query", F.explode(plain_tokens(F.col("query"))).alias("term")).distinct()
-    n_expr = None
-    avg_expr = None
-    for f, (n, a) in stats.items():
-        n_expr = (F.when(F.col("field") == f, F.lit(float(n))) if n_expr is None else n_expr.when(F.col("field") == f, F.lit(float(n))))
-        avg_expr = (F.when(F.col("field") == f, F.lit(a)) if avg_expr is None else avg_expr.when(F.col("field") == f, F.lit(a)))
-    hits = qterms.join(postings, "term").join(dfs, ["field", "term"])
-    idf = F.log(F.lit(1.0) + (n_expr - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    part = idf * F.col("tf") * F.lit(se.K1 + 1) / (F.col("tf") + F.lit(se.K1) * (F.lit(1 - se.B) + F.lit(se.B) * F.col("dl") / avg_expr))
-    field_scores = hits.groupBy("query", "doc_id", "field").agg(F.sum(part).alias("score"))
-    best = field_scores.groupBy("query", "doc_id").agg(F.max("score").alias("score"))
-    ranked = se.top_k(best, k)
+    terms = stored(queries.select("query", F.explode(plain_tokens(F.col("query"))).alias("term")).distinct())
+    best = None
+    for f in MOVIE_FIELDS:
+        texts = movies.select(F.col("id").alias("doc_id"), tokens_of(f, types[f]).alias("toks")).filter(F.size("toks") > 0)
+        entries = stored(se.asked_entries(texts, terms))
+        found = top_hits(terms, entries, k).select("query", "doc_id", "score")
+        best = found if best is None else best.unionByName(found)
+    ranked = se.top_k(best.groupBy("query", "doc_id").agg(F.max("score").alias("score")), k)
     return ranked.join(movies.select(F.col("id").alias("doc_id"), "title"), "doc_id").select(
         "query", F.col("rank").cast("int").alias("rank"), F.col("doc_id").alias("id"), "title", "score")

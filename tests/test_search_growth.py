@@ -3,8 +3,11 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from quayside.operators import search as se
 from quayside.operators import top_hits as th
+from quayside.plans import search
 
 
 def test_match_counts_with_frequent_terms_in_slices(spark, monkeypatch):
@@ -21,6 +24,17 @@ def test_match_counts_with_frequent_terms_in_slices(spark, monkeypatch):
     assert ranked[1] == {r for r in ranked[400] if r[1] == 1}
 
 
+def test_a_movie_search_shuffles_only_the_best_of_each_field(spark, monkeypatch):
+    # People and titles are made up for the test.
+    rows = [(f"m{n:03}", "Ann Lee" if n % 7 == 0 else "Plain", f"A film with Ann and {'Lee ' * (n % 5)}", ["Ann Lee", f"Ann Nr{n}"][: 1 + n % 2], None) for n in range(200)]
+    movies = spark.createDataFrame(rows, "id string, title string, plot string, actors array<string>, directors array<string>")
+    sizes, top_k = [], se.top_k
+    monkeypatch.setattr(se, "top_k", lambda scored, k: sizes.append(scored.groupBy("query").count().agg(F.max("count")).first()[0]) or top_k(scored, k))
+    few = {tuple(r) for r in search.movie_search(movies, 5).collect()}
+    every = {tuple(r) for r in search.movie_search(movies, 200).collect()}
+    assert sizes[0] <= 4 * 5 and few == {r for r in every if r[1] <= 5}
+
+
 def test_rank_lists_join_no_request_with_the_names_before_it(spark):
     start = dt.datetime(2026, 3, 5)
     requests = spark.createDataFrame([("r", "rank-list", "busy", start)], "request_id string, action string, q string, ts timestamp")
