@@ -30,7 +30,7 @@ K1 = 1.2
 B = 0.75
 # A frequent-items summary of n items misses a count by at most this share of all rows, divided by n.
 SUMMARY_ERROR = 3.5
-ANSWER = pa.schema({"request_id": pa.string(), "user_name": pa.string(), "rank": pa.int32(), "name": pa.string(), "hits": pa.int64()})
+ANSWER = pa.schema({"request_id": pa.string(), "at": pa.int64(), "user_name": pa.string(), "rank": pa.int32(), "name": pa.string(), "hits": pa.int64()})
 # Postings rows (about 50 bytes each) up to which the index is shipped whole to every task.
 BROADCAST_POSTINGS_ROWS = 2_000_000
 
@@ -204,18 +204,19 @@ def _running_top(span: int, k: int):
                     hits[name] += n
                 else:
                     best = heapq.nsmallest(k, hits.items(), key=lambda hit: (-hit[1], hit[0]))
-                    answers += [(request, user, rank, *hit) for rank, hit in enumerate(best, 1)]
+                    answers += [(request, at, user, rank, *hit) for rank, hit in enumerate(best, 1)]
             columns = zip(*answers) if answers else [[]] * len(ANSWER)
             yield pa.record_batch([pa.array(values, kind) for values, kind in zip(columns, ANSWER.types)], schema=ANSWER)
 
     return run
 
 
-def rank_list(requests: DataFrame, log: DataFrame, lookback_hours: int = 3, k: int = 10) -> DataFrame:
+def rank_list(requests: DataFrame, log: DataFrame, lookback_hours: int = 3, k: int = 10, timed: bool = False) -> DataFrame:
     """Per rank-list request at time t: the user's k most found names in ``[t - lookback, t)``.
 
     Finds and requests of a user are read together in order of time, one period of
     ``lookback_hours`` after the other, so that no request is joined with the names found before it.
+    ``timed`` answers also have the ``ts`` of their request.
     """
     span = lookback_hours * 3_600_000_000
     keys = ["user_name", "period"]
@@ -236,7 +237,9 @@ def rank_list(requests: DataFrame, log: DataFrame, lookback_hours: int = 3, k: i
     rows = lately.unionByName(asked, allowMissingColumns=True).select(*keys, "at", "name", "n", "request_id")
     # At equal times a request comes first: it counts what was found before.
     in_order = rows.repartition(*keys).sortWithinPartitions(*keys, "at", F.asc_nulls_first("n"))
-    return in_order.mapInArrow(_running_top(span, k), "request_id string, user_name string, rank int, name string, hits long")
+    answers = in_order.mapInArrow(_running_top(span, k), "request_id string, at long, user_name string, rank int, name string, hits long")
+    columns = ["request_id", "user_name", "rank", "name", "hits"]
+    return answers.select(*columns, *([F.timestamp_micros("at").alias("ts")] if timed else []))
 
 
 def terms_count(log: DataFrame, k: int = 10) -> DataFrame:
@@ -295,10 +298,12 @@ def click_through(log: DataFrame, requests: DataFrame, answers: DataFrame) -> Da
     """Per search word, the share of logged searches whose product a later rank-list answer shows the same user.
 
     Answers list names, so a product is shown when the log has it under a listed
-    name. Only the last time that a user was shown a product matters.
+    name. Only the last time that a user was shown a product matters. The times of
+    answers without a ``ts`` are looked up in ``requests``.
     """
-    asked = requests.dropDuplicates(["request_id"]).select("request_id", "ts")
-    listed = answers.join(asked, "request_id").groupBy("user_name", "name").agg(F.max("ts").alias("last"))
+    if "ts" not in answers.columns:
+        answers = answers.join(requests.dropDuplicates(["request_id"]).select("request_id", "ts"), "request_id")
+    listed = answers.groupBy("user_name", "name").agg(F.max("ts").alias("last"))
     products = log.filter(F.col("name").isNotNull() & F.col("prd_no").isNotNull()).select("name", "prd_no").distinct()
     shown = listed.join(products, "name").groupBy("user_name", "prd_no").agg(F.max("last").alias("last"))
     searches = log.filter(F.col("search_word") != "").join(shown, ["user_name", "prd_no"], "left")

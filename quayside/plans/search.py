@@ -162,7 +162,7 @@ def search_click_through(spark: SparkSession, tables_dir: str, out_dir: str | No
     append_search_log(build_search_log(spark, tables_dir), f"{out}/search_log")
     log = spark.read.parquet(f"{out}/search_log").drop("day")
     requests = read_table(spark, tables_dir, "search_requests")
-    return se.click_through(log, requests, se.rank_list(requests, log, 3, 10))
+    return se.click_through(log, requests, se.rank_list(requests, log, 3, 10, timed=True))
 
 
 def search_api_responses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

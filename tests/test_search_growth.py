@@ -42,3 +42,40 @@ def test_rank_lists_join_no_request_with_the_names_before_it(spark):
     answers = se.rank_list(requests, log, 3, 10)
     assert [tuple(r) for r in answers.collect()] == [("r", "busy", 1, "x", 2)]
     assert "Join Inner" not in answers._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _broadcast_rows(df):
+    """Rows that each broadcast of the finished query ``df`` sent to every task."""
+    plan, sent = df._jdf.queryExecution().executedPlan(), []
+
+    def walk(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "BroadcastExchangeExec":
+            sent.append(node.metrics().apply("numOutputRows").value())
+        inner = node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan() if kind.endswith("QueryStageExec") else None
+        if inner is not None:
+            walk(inner)
+        children = node.children()
+        for i in range(children.size()):
+            walk(children.apply(i))
+
+    walk(plan)
+    return sent
+
+
+def test_pairing_sends_terms_and_not_lists_to_every_task(spark):
+    lists = th.stored(spark.range(4000).select(F.format_string("d%05d", "id").alias("profile"), F.concat(F.lit("t"), F.col("id") % 4).alias("term")))
+    asking = th.stored(spark.createDataFrame([("q", "t1"), ("r", "t2"), ("r", "none")], "set string, term string"))
+    pairs = th.paired(asking, lists)
+    assert len(pairs.collect()) == 2000
+    assert max(_broadcast_rows(pairs)) <= 3
+
+
+def test_answers_know_the_time_of_their_request(spark):
+    start = dt.datetime(2026, 3, 5)
+    requests = spark.createDataFrame([("r", "rank-list", "ann", start)], "request_id string, action string, q string, ts timestamp")
+    log = spark.createDataFrame([("ann", "tea", "Tea", "p1", start - dt.timedelta(hours=1))], "user_name string, search_word string, name string, prd_no string, ts timestamp")
+    answers = se.rank_list(requests, log, 3, 10, timed=True)
+    assert [tuple(r) for r in answers.collect()] == [("r", "ann", 1, "Tea", 1, start)]
+    # No requests are needed to look the time up.
+    assert [tuple(r) for r in se.click_through(log, requests.limit(0), answers).collect()] == [("tea", 1, 1, 1.0)]
