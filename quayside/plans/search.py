@@ -181,8 +181,8 @@ def search_api_responses(spark: SparkSession, tables_dir: str, out_dir: str | No
     append_search_log(log, f"{out}/search_log")
     log = spark.read.parquet(f"{out}/search_log").drop("day")
     answered = texts.join(hits, "query").select("request_id", "action", "rank", "doc_id", "name", "score")
-    ranks = se.rank_list(requests, log, 3, 10).join(requests.select("request_id", "action"), "request_id").select(
-        "request_id", "action", "rank", F.lit(None).cast("string").alias("doc_id"), "name",
+    ranks = se.rank_list(requests, log, 3, 10).select(
+        "request_id", F.lit("rank-list").alias("action"), "rank", F.lit(None).cast("string").alias("doc_id"), "name",
         F.lit(None).cast("double").alias("score"))
     return answered.unionByName(ranks)
 

@@ -79,3 +79,16 @@ def test_answers_know_the_time_of_their_request(spark):
     assert [tuple(r) for r in answers.collect()] == [("r", "ann", 1, "Tea", 1, start)]
     # No requests are needed to look the time up.
     assert [tuple(r) for r in se.click_through(log, requests.limit(0), answers).collect()] == [("tea", 1, 1, 1.0)]
+
+
+def test_answers_to_requests_are_not_joined_with_all_requests(spark, scratch):
+    # Requests and products are made up for the test.
+    start = dt.datetime(2026, 3, 5)
+    asked = [("1", start, "search", "tea/ann"), ("2", start + dt.timedelta(hours=1), "rank-list", "ann")]
+    spark.createDataFrame(asked, "request_id string, ts timestamp, action string, q string").write.parquet(f"{scratch}/search_requests.parquet")
+    docs = "doc_id string, bulk_file string, line_no long, name string, price long, img_url string, prd_no string"
+    spark.createDataFrame([("d1", "b", 2, "tea", 5, None, "p1")], docs).write.parquet(f"{scratch}/product_docs.parquet")
+    spark.createDataFrame([(1, "user_word", "tea")], "rule_id long, kind string, line string").write.parquet(f"{scratch}/analyzer_rules.parquet")
+    answers = search.search_api_responses(spark, scratch)
+    assert sorted(tuple(r)[:5] for r in answers.collect()) == [("1", "search", 1, "d1", "tea"), ("2", "rank-list", 1, None, "tea")]
+    assert "Join Inner, (request_id" not in answers._jdf.queryExecution().optimizedPlan().toString()
