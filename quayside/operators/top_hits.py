@@ -39,8 +39,8 @@ def paired(asking: DataFrame, lists: DataFrame) -> DataFrame:
     counts = stored(counts.select("term", (F.col("asked_by") * F.col("held_by")).alias("pairs")))
     total = counts.agg(F.sum("pairs")).first()[0] or 0
     tasks = max(int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // (SLICE_PAIRS * TASK_SLICES))
-    # Every task gets the few numbers of the asked terms. The lists are long and stay where they are.
-    slices = F.broadcast(counts.select("term", F.ceil(F.col("pairs") / SLICE_PAIRS).cast("int").alias("slices")))
+    # Merged, as the lists are too long to be sent to every task.
+    slices = counts.select("term", F.ceil(F.col("pairs") / SLICE_PAIRS).cast("int").alias("slices")).hint("merge")
     wanted = asking.join(slices, "term").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
     held = lists.join(slices, "term").withColumn("slice", F.pmod(F.xxhash64("profile"), "slices").cast("int")).drop("slices")
     return wanted.repartition(tasks, "term", "slice").hint("merge").join(held.repartition(tasks, "term", "slice"), ["term", "slice"]).drop("slice")

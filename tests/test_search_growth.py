@@ -63,12 +63,12 @@ def _broadcast_rows(df):
     return sent
 
 
-def test_pairing_sends_terms_and_not_lists_to_every_task(spark):
+def test_pairing_sends_no_lists_to_every_task(spark):
     lists = th.stored(spark.range(4000).select(F.format_string("d%05d", "id").alias("profile"), F.concat(F.lit("t"), F.col("id") % 4).alias("term")))
     asking = th.stored(spark.createDataFrame([("q", "t1"), ("r", "t2"), ("r", "none")], "set string, term string"))
     pairs = th.paired(asking, lists)
     assert len(pairs.collect()) == 2000
-    assert max(_broadcast_rows(pairs)) <= 3
+    assert _broadcast_rows(pairs) == []
 
 
 def test_answers_know_the_time_of_their_request(spark):
